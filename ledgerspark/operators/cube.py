@@ -102,7 +102,9 @@ def densify(monthly_df: DataFrame, by: list[str], start: dt.date, end: dt.date)
     """Measures on a dense (slice x calendar month) grid; missing cells are null.
 
     Slices are those present in ``monthly_df``.  Months outside the calendar
-    are dropped.
+    are dropped.  Both sides hold at most slices x calendar months rows, and
+    slices are master-data values (areas, accounts, products, P&L lines), so
+    the measures side is broadcast.
     """
     spark = monthly_df.sparkSession
     if by:
@@ -110,7 +112,7 @@ def densify(monthly_df: DataFrame, by: list[str], start: dt.date, end: dt.date)
     else:
         slices = spark.range(1).select()
     spine = month_spine(slices, start, end)
-    m = monthly_df.alias("m")
+    m = F.broadcast(monthly_df).alias("m")
     s = spine.alias("s")
     cond = [F.col(f"s.{c}").eqNullSafe(F.col(f"m.{c}")) for c in by + ["year", "month"]]
     measures = [c for c in monthly_df.columns if c not in by + ["year", "month"]]

@@ -85,13 +85,18 @@ def read_ledger(spark: SparkSession, root: str) -> Ledger:
 
 
 CSV_OPTIONS = {"header": "true", "sep": ",", "encoding": "UTF-8", "quote": '"',
-               "escape": '"', "multiLine": "true"}
+               "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType,
              fail_fast: bool = True) -> DataFrame:
-    """Read a CSV extract with a fixed schema; columns bind by position."""
-    reader = spark.read.schema(schema).options(**CSV_OPTIONS)
+    """Read a CSV extract with a fixed schema; columns bind by position.
+
+    An unquoted empty field is null and a quoted empty field ``""`` is the
+    empty string, matching ``write_csv``.
+    """
+    reader = spark.read.schema(schema).options(**CSV_OPTIONS).option("nullValue", "\u0000")
     if fail_fast:
         reader = reader.option("mode", "FAILFAST")
     return reader.csv(path)
@@ -102,5 +107,6 @@ def write_csv(df: DataFrame, path: str) -> None:
     (df.write.mode("errorifexists")
        .options(header="true", sep=",", encoding="UTF-8", quote='"', escape='"',
                 quoteAll="false", emptyValue='""', nullValue="",
+                ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
                 timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
        .csv(path))
