@@ -573,3 +573,307 @@ ORACLES: dict[str, str] = {
     "annual_revenue_growth": ANNUAL_REVENUE_GROWTH_SQL,
     "pl_bridge": PL_BRIDGE_SQL,
 }
+
+
+def _dense(by: str, measures: str) -> str:
+    """Grid of every slice present in pl times every calendar month, with measures."""
+    return f"""
+agg AS (SELECT {by}, year, month, {measures} FROM pl GROUP BY {by}, year, month),
+grid AS (SELECT s.{by}, months.year, months.month, agg.* EXCLUDE ({by}, year, month)
+         FROM (SELECT DISTINCT {by} FROM pl) s CROSS JOIN months
+         LEFT JOIN agg ON agg.{by} = s.{by} AND agg.year = months.year
+                      AND agg.month = months.month)"""
+
+
+def _pyb(x: str, by: str) -> str:
+    return f"lag({x}, 12) OVER (PARTITION BY {by} ORDER BY year, month)"
+
+
+def _guard_sub(a: str, b: str) -> str:
+    return f"(CASE WHEN ({a}) IS NULL THEN NULL ELSE {_sub(a, b)} END)"
+
+
+NATURAL_VARIANCE_SQL = BASE + "," + MONTHS + "," + _dense(
+    "pl_line", f"{_act()} AS actual, {_bud()} AS budget") + f""",
+ms AS (SELECT pl_line, max(sign) AS max_sign FROM dim_account GROUP BY pl_line),
+v AS (SELECT g.*, ms.max_sign, {_m(_pyb('actual', 'g.pl_line'))} AS actual_py FROM grid g
+      LEFT JOIN ms ON ms.pl_line = g.pl_line),
+w AS (SELECT *, {_guard_sub('actual', 'budget')} AS var,
+             {_guard_sub('actual', 'actual_py')} AS var_py FROM v),
+n AS (SELECT *, CASE WHEN max_sign = -1 THEN -1 ELSE 1 END AS f FROM w)
+SELECT pl_line, year, month, actual, budget, actual_py, {_m('f * var')} AS var_nat,
+       f * {_rel('var', 'budget')} AS var_pct_nat, {_m('f * var_py')} AS var_py_nat,
+       {_rel('f * var_py', 'actual_py')} AS var_py_pct_nat
+FROM n"""
+
+CONTRIBUTION_MARGIN_SQL = BASE + "," + MONTHS + "," + _dense(
+    "product_id", f"{_act(VAR)} AS cm, {_bud(VAR)} AS cm_bud, {_act(REV)} AS rev, "
+                  f"{_bud(REV)} AS rev_bud") + f""",
+r AS (SELECT *, {_rel('cm', 'rev')} AS cm_rate, {_rel('cm_bud', 'rev_bud')} AS cm_rate_bud
+      FROM grid),
+p AS (SELECT *, {_pyb('cm_rate', 'product_id')} AS cm_rate_py FROM r)
+SELECT product_id, year, month, cm, cm_bud, rev, rev_bud, cm_rate, cm_rate_bud,
+       {_sub('cm_rate', 'cm_rate_bud')} * 100 AS cm_rate_var_pp, cm_rate_py,
+       {_sub('cm_rate', 'cm_rate_py')} * 100 AS cm_rate_var_py_pp
+FROM p"""
+
+COST_MIX_SQL = BASE + "," + MONTHS + "," + _dense(
+    "area", f"{_act(OPEX)} AS opex, {_act(PERS)} AS pers, {_act(OTHER)} AS other") + f""",
+y AS (SELECT *, sum(opex) OVER (PARTITION BY area, year ORDER BY month) AS opex_ytd,
+             sum(pers) OVER (PARTITION BY area, year ORDER BY month) AS pers_ytd,
+             sum(other) OVER (PARTITION BY area, year ORDER BY month) AS other_ytd FROM grid),
+r AS (SELECT *, {_rel('abs(pers_ytd)', 'opex_ytd')} AS pers_mix_ytd,
+             {_rel('abs(other_ytd)', 'opex_ytd')} AS other_mix_ytd FROM y)
+SELECT area, year, month, {_m('abs(pers_ytd)')} AS pers_ytd_abs,
+       {_m('abs(other_ytd)')} AS other_ytd_abs, {_m('abs(opex_ytd)')} AS opex_ytd_abs,
+       pers_mix_ytd, other_mix_ytd, {_pyb('pers_mix_ytd', 'area')} AS pers_mix_py_ytd,
+       {_pyb('other_mix_ytd', 'area')} AS other_mix_py_ytd
+FROM r"""
+
+ACCOUNT_OUTLIERS_SQL = BASE + "," + MONTHS + "," + _dense(
+    "account_name", f"{_act()} AS actual, {_bud()} AS budget") + f""",
+y AS (SELECT *, sum(actual) OVER (PARTITION BY account_name, year ORDER BY month) AS a_ytd,
+             sum(budget) OVER (PARTITION BY account_name, year ORDER BY month) AS b_ytd FROM grid),
+c AS (SELECT year, month,
+             count(*) FILTER (WHERE abs({_rel(_sub('a_ytd', 'b_ytd'), 'b_ytd')}) > 0.025) AS n
+      FROM y GROUP BY year, month)
+SELECT months.year, months.month, CAST(coalesce(c.n, 0) AS BIGINT) AS accounts_outside,
+       (SELECT CAST(count(DISTINCT account_name) AS BIGINT) FROM accounts) AS accounts_total
+FROM months LEFT JOIN c USING (year, month)"""
+
+KPI_GRID = COMPANY_GRID + f""",
+k AS (SELECT *, {_guard_sub('actual', 'budget')} AS var,
+             {_sub('actual_ytd', 'budget_ytd')} AS var_ytd,
+             {_sub('rev_ytd', 'rev_bud_ytd')} AS rev_var_ytd,
+             {_guard_sub('gross_ytd', 'gross_bud_ytd')} AS gross_var_ytd,
+             {_sub('opex_ytd', 'opex_bud_ytd')} AS opex_var_ytd,
+             {_sub(_rel('actual_ytd', 'rev_ytd'), _rel('budget_ytd', 'rev_bud_ytd'))} AS d_em,
+             {_sub(_rel('gross_ytd', 'rev_ytd'), _rel('gross_bud_ytd', 'rev_bud_ytd'))} AS d_gm,
+             {_sub(_rel('abs(opex_ytd)', 'rev_ytd'), _rel('abs(opex_bud_ytd)', 'rev_bud_ytd'))}
+               AS d_or,
+             {_div('abs(opex_ytd)', _rel('gross_ytd', 'rev_ytd'))} AS be,
+             {_div('abs(opex_bud_ytd)', _rel('gross_bud_ytd', 'rev_bud_ytd'))} AS be_bud
+      FROM y),
+kk AS (SELECT *, {_sub(_div(_sub('CAST(rev_ytd AS DOUBLE)', 'be'), 'rev_ytd'),
+                       _div(_sub('CAST(rev_bud_ytd AS DOUBLE)', 'be_bud'), 'rev_bud_ytd'))} AS d_sf
+       FROM k)"""
+
+
+def _status(d: str) -> str:
+    return (f"(CASE WHEN ({d}) > 0 THEN 'favourable' WHEN ({d}) < 0 THEN 'unfavourable' "
+            "ELSE 'neutral' END)")
+
+
+KPI_STATUS_SQL = KPI_GRID + f"""
+SELECT year, month, {_status('rev_var_ytd')} AS rev_status, {_status('var_ytd')} AS ebit_status,
+       {_status('gross_var_ytd')} AS gross_status, {_status('opex_var_ytd')} AS opex_status,
+       {_status('d_em')} AS ebit_margin_status, {_status('d_gm')} AS gross_margin_status,
+       {_status('-d_or')} AS opex_ratio_status, {_status('d_sf')} AS safety_status,
+       CASE WHEN var IS NULL OR var >= 0 THEN 'favourable' ELSE 'unfavourable' END AS var_status
+FROM kk"""
+
+OVERVIEW_REPORT_SQL = COMPANY_GRID + f""",
+f AS (SELECT year, sum(rev) AS rev_fy FROM grid GROUP BY year),
+o AS (SELECT y.*, {_pyb('actual', '1')} AS actual_py, f.rev_fy,
+             lag(f.rev_fy, 12) OVER (ORDER BY y.year, y.month) AS rev_fy_py
+      FROM y JOIN f USING (year))
+SELECT year, month, rev, rev_bud, gross, actual AS ebit, budget AS ebit_bud,
+       {_m(_guard_sub('actual', 'budget'))} AS var,
+       {_rel(_guard_sub('actual', 'budget'), 'budget')} AS var_pct,
+       {_m(_sub('actual_ytd', 'budget_ytd'))} AS var_ytd,
+       {_rel(_sub('actual_ytd', 'budget_ytd'), 'budget_ytd')} AS var_ytd_pct,
+       {_rel(_sub('rev_ytd', 'rev_bud_ytd'), 'rev_bud_ytd')} AS rev_var_ytd_pct,
+       {_rel('actual', 'rev')} AS ebit_margin, {_rel('actual_ytd', 'rev_ytd')} AS ebit_margin_ytd,
+       {_rel('budget_ytd', 'rev_bud_ytd')} AS ebit_margin_bud_ytd, {_m('actual_py')} AS actual_py,
+       {_rel(_guard_sub('actual', 'actual_py'), 'actual_py')} AS var_py_pct,
+       {_rel("CASE WHEN rev_fy_py IS NULL THEN NULL ELSE " + _sub('rev_fy', 'rev_fy_py') + " END",
+             'rev_fy_py')} AS rev_yoy_pct
+FROM o"""
+
+PERIOD_PL_SUMMARY_SQL = COMPANY_GRID + f""",
+q AS (SELECT year, CAST((month - 1) // 3 + 1 AS SMALLINT) AS quarter,
+             {_m('sum(rev)')} AS rev, {_m('sum(rev_bud)')} AS rev_bud, {_m('sum(gross)')} AS gross,
+             {_m('sum(opex)')} AS opex, {_m('sum(actual)')} AS ebit,
+             {_m('sum(budget)')} AS ebit_bud, {_m('arg_max(actual_ytd, month)')} AS ebit_ytd,
+             {_m('arg_max(budget_ytd, month)')} AS ebit_bud_ytd
+      FROM y GROUP BY year, quarter),
+p AS (SELECT q.*, prev.ebit AS actual_py FROM q LEFT JOIN q prev
+      ON prev.year = q.year - 1 AND prev.quarter = q.quarter)
+SELECT year, quarter, rev, rev_bud, gross, opex, ebit, ebit_bud, ebit_ytd, ebit_bud_ytd,
+       {_m(_sub('ebit_ytd', 'ebit_bud_ytd'))} AS var_ytd,
+       {_rel(_sub('ebit_ytd', 'ebit_bud_ytd'), 'ebit_bud_ytd')} AS var_ytd_pct,
+       {_rel('ebit', 'rev')} AS ebit_margin, actual_py,
+       {_rel(_sub('ebit', 'actual_py'), 'actual_py')} AS ebit_growth
+FROM p"""
+
+VARIANCE_BRIDGE_SQL = BASE + f""",
+t AS (SELECT year, {_bud()} AS b, {_act()} AS a FROM pl GROUP BY year),
+l AS (SELECT year, pl_line, pl_sort, {_m(_sub(_act(), _bud()))} AS value FROM pl
+      GROUP BY year, pl_line, pl_sort),
+r AS (SELECT l.*, t.b + sum(coalesce(value, 0)) OVER (PARTITION BY l.year ORDER BY pl_sort)
+             AS step_end FROM l JOIN t USING (year))
+SELECT year, 'Budget EBIT' AS step, CAST(0 AS SMALLINT) AS step_order, b AS value,
+       {_m('0')} AS step_start, b AS step_end FROM t
+UNION ALL
+SELECT year, pl_line, CAST(pl_sort AS SMALLINT), value,
+       {_m('step_end - coalesce(value, 0)')}, {_m('step_end')} FROM r
+UNION ALL
+SELECT year, 'Ist EBIT', CAST(9 AS SMALLINT), a, {_m('0')}, a FROM t"""
+
+COST_CENTER_REPORT_SQL = BASE + f""",
+g AS (SELECT year, area, costcenter_name,
+             CASE WHEN grouping(area, costcenter_name) = 0 THEN 'costcenter'
+                  WHEN grouping(area, costcenter_name) = 1 THEN 'area' ELSE 'total' END AS level,
+             {_act()} AS opex, {_bud()} AS opex_bud, {_act(PERS)} AS pers,
+             CASE WHEN min(cost_owner_id) = max(cost_owner_id) THEN min(cost_owner_id) END
+               AS cost_owner
+      FROM pl WHERE {OPEX}
+      GROUP BY GROUPING SETS ((year, area, costcenter_name), (year, area), (year)))
+SELECT year, level, area, costcenter_name, opex, opex_bud,
+       {_m(_guard_sub('opex', 'opex_bud'))} AS opex_var,
+       {_rel(_guard_sub('opex', 'opex_bud'), 'opex_bud')} AS opex_var_pct,
+       {_rel('abs(pers)', 'opex')} AS pers_mix, cost_owner
+FROM g"""
+
+PRODUCT_MARGIN_REPORT_SQL = BASE + f""",
+g AS (SELECT year, product_id, {_act(REV)} AS rev, {_bud(REV)} AS rev_bud, {_act(VAR)} AS cm,
+             {_bud(VAR)} AS cm_bud FROM pl GROUP BY year, product_id),
+r AS (SELECT *, {_rel('cm', 'rev')} AS cm_rate, {_rel('cm_bud', 'rev_bud')} AS cm_rate_bud,
+             {_div('cm', 'sum(cm) OVER (PARTITION BY year)')} AS cm_share FROM g),
+lc AS (SELECT year, margin_class, {_act(VAR)} AS ccm, {_act(REV)} AS crev FROM pl
+       WHERE scenario_id = 'Ist' GROUP BY year, margin_class),
+lv AS (SELECT year, margin_class,
+              {_div(_div('ccm', 'sum(ccm) OVER (PARTITION BY year)'),
+                    _div('crev', 'sum(crev) OVER (PARTITION BY year)'))} AS leverage FROM lc),
+p AS (SELECT CAST(row_number() OVER (ORDER BY product_id) AS INTEGER) AS k, * FROM products)
+SELECT r.year, r.product_id, p.product_name, p.margin_class, r.rev, r.cm, r.cm_bud, r.cm_rate,
+       r.cm_rate_bud, prev.cm_rate AS cm_rate_py, r.cm_share, lv.leverage
+FROM r LEFT JOIN r prev ON prev.year = r.year - 1 AND prev.product_id = r.product_id
+LEFT JOIN p ON p.product_id = r.product_id
+LEFT JOIN lv ON lv.year = r.year AND lv.margin_class = p.margin_class"""
+
+VARIANCE_HEATMAP_SQL = BASE + f""",
+m AS (SELECT account_id, account_name, sign, month, {_act()} AS actual, {_bud()} AS budget
+      FROM pl WHERE year = 2024 GROUP BY account_id, account_name, sign, month),
+v AS (SELECT *, CAST({_guard_sub('actual', 'budget')} AS DOUBLE)
+             * CASE WHEN sign = -1 THEN -1 ELSE 1 END AS v FROM m)
+SELECT account_id, account_name,
+       {', '.join(f"max(v) FILTER (WHERE month = {i}) AS m{i:02d}" for i in range(1, 13))}
+FROM v GROUP BY account_id, account_name"""
+
+REFERENCE_CHECK_SQL = "WITH " + ",".join([CLEAN_LINES, ALLOCATED]) + """,
+f AS (
+  SELECT 'account' AS dimension, account_id AS value, amount FROM alloc
+  WHERE account_id NOT IN (SELECT account_id FROM accounts WHERE account_id IS NOT NULL)
+  UNION ALL
+  SELECT 'costcenter', costcenter_id, amount FROM alloc
+  WHERE costcenter_id NOT IN (SELECT costcenter_id FROM cost_centers
+                              WHERE costcenter_id IS NOT NULL)
+  UNION ALL
+  SELECT 'product', product_id, amount FROM alloc
+  WHERE product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL)
+  UNION ALL
+  SELECT 'scenario', scenario_id, amount FROM alloc WHERE scenario_id NOT IN ('Plan', 'Ist')
+  UNION ALL
+  SELECT 'date', strftime(posting_date, '%Y-%m-%d'), amount FROM alloc
+  WHERE posting_date NOT BETWEEN DATE '2021-01-01' AND DATE '2024-12-31')
+SELECT dimension, value, CAST(count(*) AS BIGINT) AS rows,
+       CAST(sum(amount) AS DECIMAL(38,6)) AS amount
+FROM f GROUP BY dimension, value"""
+
+PL_AS_OF_LOAD_SQL = BASE + f""",
+c AS (SELECT year, month,
+             {_m("sum(CASE WHEN scenario_id = 'Ist' AND loaded_at <= TIMESTAMPTZ '2024-07-01 00:00:00+00' THEN signed_amount END)")} AS ebit_then,
+             {_act()} AS ebit_now FROM pl GROUP BY year, month),
+l AS (SELECT CAST(year(posting_date) AS SMALLINT) AS year,
+             CAST(month(posting_date) AS SMALLINT) AS month, count(*) AS n
+      FROM clean c
+      WHERE loaded_at > TIMESTAMPTZ '2024-07-01 00:00:00+00' AND scenario_id IN ('Plan', 'Ist')
+        AND posting_date BETWEEN DATE '2021-01-01' AND DATE '2024-12-31'
+        AND account_id IN (SELECT account_id FROM accounts)
+        AND costcenter_id IN (SELECT costcenter_id FROM cost_centers)
+        AND (EXISTS (SELECT 1 FROM rules r JOIN products p ON p.product_id = r.product_id
+                     WHERE r.account_id = c.account_id)
+             OR (NOT EXISTS (SELECT 1 FROM rules r WHERE r.account_id = c.account_id)
+                 AND EXISTS (SELECT 1 FROM products WHERE product_id = 'PRD-900')))
+      GROUP BY ALL)
+SELECT c.year, c.month, ebit_then, ebit_now, {_m(_sub('ebit_now', 'ebit_then'))} AS change,
+       CAST(coalesce(l.n, 0) AS BIGINT) AS late_lines
+FROM c LEFT JOIN l USING (year, month)
+WHERE (ebit_then IS NOT NULL OR ebit_now IS NOT NULL) AND {_sub('ebit_now', 'ebit_then')} <> 0"""
+
+JOURNAL_STREAM_LEDGER_SQL = BASE + """
+SELECT scenario_id, year, month, account_id, costcenter_id,
+       CAST(sum(signed_amount) AS DECIMAL(38,6)) AS total, CAST(count(*) AS BIGINT) AS fact_rows
+FROM pl GROUP BY scenario_id, year, month, account_id, costcenter_id"""
+
+_COLUMN_RULES = {
+    "journal": [("document_no", 20), ("posting_date", None), ("account_id", 4),
+                ("costcenter_id", 10), ("amount", None), ("debit_credit", 1),
+                ("posting_text", 200), ("scenario_id", 10), ("fiscal_year", None),
+                ("period", None)],
+    "accounts": [("account_id", 4), ("account_name", 100), ("account_kind", 20)],
+    "cost_centers": [("costcenter_id", 10), ("costcenter_name", 100), ("area", 50),
+                     ("cost_owner_id", 10)],
+    "products": [("product_id", 10), ("product_name", 100), ("product_type", 20),
+                 ("margin_class", 20)],
+}
+
+COLUMN_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count, "
+    f"CAST({f'count(*) FILTER (WHERE length({c}) > {n})' if n else '0'} AS BIGINT) AS too_long, "
+    f"count(*) FILTER (WHERE {c} IS NULL) = 0 AND "
+    f"{f'count(*) FILTER (WHERE length({c}) > {n})' if n else '0'} = 0 AS passed FROM {t}"
+    for t, cols in _COLUMN_RULES.items() for c, n in cols)
+
+STRUCTURE_CHECK_SQL = "WITH " + CLEAN_LINES + """,
+c AS (SELECT count(*) AS r, count(DISTINCT account_id) AS a, count(DISTINCT costcenter_id) AS k,
+             count(DISTINCT posting_date) AS d FROM clean)
+SELECT 'rows' AS "check", CAST(r AS DOUBLE) AS actual, 4824.0 AS expected, 0.0 AS tolerance,
+       r = 4824 AS passed FROM c
+UNION ALL SELECT 'accounts', a, 21.0, 0.0, a = 21 FROM c
+UNION ALL SELECT 'cost_centers', k, 14.0, 0.0, k = 14 FROM c
+UNION ALL SELECT 'dates', d, 36.0, 0.0, d = 36 FROM c"""
+
+MARGIN_CHECK_SQL = "WITH mm AS (" + MONTHLY_MARGINS_SQL + """)
+SELECT 'below_floor' AS "check",
+       CAST(count(*) FILTER (WHERE margin < 0.02 - 0.00001) AS DOUBLE) AS actual, 0.0 AS expected,
+       0.0 AS tolerance, count(*) FILTER (WHERE margin < 0.02 - 0.00001) = 0 AS passed FROM mm
+UNION ALL
+SELECT 'margin_' || CAST(t.fiscal_year AS VARCHAR) || '-' || lpad(CAST(t.period AS VARCHAR), 2, '0'),
+       mm.margin, CAST(t.target_margin AS DOUBLE), 0.00001,
+       coalesce(abs(mm.margin - CAST(t.target_margin AS DOUBLE)) <= 0.00001, false)
+FROM (SELECT DISTINCT * FROM margin_targets) t
+LEFT JOIN mm ON mm.fiscal_year = t.fiscal_year AND mm.period = t.period"""
+
+FULL_LOAD_SQL = BASE + """
+SELECT 'raw_journal' AS table_name, CAST((SELECT count(*) FROM clean) AS BIGINT) AS row_count
+UNION ALL SELECT 'dim_date', CAST(DATE '2024-12-31' - DATE '2021-01-01' + 1 AS BIGINT)
+UNION ALL SELECT 'dim_account', (SELECT count(*) FROM accounts)
+UNION ALL SELECT 'dim_costcenter', (SELECT count(*) FROM cost_centers)
+UNION ALL SELECT 'dim_product', (SELECT count(*) FROM products)
+UNION ALL SELECT 'dim_scenario', 2
+UNION ALL SELECT 'dim_cost_type', 2
+UNION ALL SELECT 'fact_journal', (SELECT count(*) FROM pl)"""
+
+ORACLES.update({
+    "natural_variance": NATURAL_VARIANCE_SQL,
+    "contribution_margin": CONTRIBUTION_MARGIN_SQL,
+    "cost_mix": COST_MIX_SQL,
+    "account_outliers": ACCOUNT_OUTLIERS_SQL,
+    "kpi_status": KPI_STATUS_SQL,
+    "overview_report": OVERVIEW_REPORT_SQL,
+    "period_pl_summary": PERIOD_PL_SUMMARY_SQL,
+    "variance_bridge": VARIANCE_BRIDGE_SQL,
+    "cost_center_report": COST_CENTER_REPORT_SQL,
+    "product_margin_report": PRODUCT_MARGIN_REPORT_SQL,
+    "variance_heatmap": VARIANCE_HEATMAP_SQL,
+    "reference_check": REFERENCE_CHECK_SQL,
+    "pl_as_of_load": PL_AS_OF_LOAD_SQL,
+    "journal_stream_ledger": JOURNAL_STREAM_LEDGER_SQL,
+    "column_check": COLUMN_CHECK_SQL,
+    "structure_check": STRUCTURE_CHECK_SQL,
+    "margin_check": MARGIN_CHECK_SQL,
+    "full_load": FULL_LOAD_SQL,
+})

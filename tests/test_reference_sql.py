@@ -33,7 +33,16 @@ JOBS = {
     "margins": A.margins, "cost_ratios": A.cost_ratios, "break_even": A.break_even,
     "revenue_use": A.revenue_use, "prior_year_comparison": A.prior_year_comparison,
     "prior_year_ytd": A.prior_year_ytd, "annual_revenue_growth": A.annual_revenue_growth,
-    "pl_bridge": A.pl_bridge,
+    "pl_bridge": A.pl_bridge, "natural_variance": A.natural_variance,
+    "contribution_margin": A.contribution_margin, "cost_mix": A.cost_mix,
+    "account_outliers": A.account_outliers, "kpi_status": A.kpi_status,
+    "overview_report": A.overview_report, "period_pl_summary": A.period_pl_summary,
+    "variance_bridge": A.variance_bridge, "cost_center_report": A.cost_center_report,
+    "product_margin_report": A.product_margin_report, "variance_heatmap": A.variance_heatmap,
+    "reference_check": J.reference_check_job, "pl_as_of_load": J.pl_as_of_load,
+    "journal_stream_ledger": J.journal_stream_ledger, "column_check": J.column_check_job,
+    "structure_check": J.structure_check, "margin_check": J.margin_check,
+    "full_load": J.full_load,
 }
 
 
