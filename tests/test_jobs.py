@@ -183,3 +183,41 @@ def test_analytics_plans_stay_in_the_jvm_and_broadcast_dimensions(spark, data_di
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonEval" not in plan and "ArrowEval" not in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_margin_adjustment_matches_exact_decimal_arithmetic_on_a_whole_journal(spark, data_dir):
+    from collections import defaultdict
+    root = f"{data_dir}/sf0.01"
+    clean = J._clean(spark, root)
+    rows = clean.where("scenario_id = 'Ist'").select(
+        "fiscal_year", "period", "debit_credit", "amount").collect()
+    rev, cost = defaultdict(D), defaultdict(D)
+    for r in rows:
+        if r.debit_credit == "H":
+            rev[(r.fiscal_year, r.period)] += r.amount
+        elif r.debit_credit == "S":
+            cost[(r.fiscal_year, r.period)] += r.amount
+    floor = D("0.072")
+    low = {k for k in rev if rev[k] != 0 and rev[k] - cost[k] < rev[k] * floor}
+    assert low
+    out = P.apply_margin_floor(clean, str(floor)).where(
+        "scenario_id = 'Ist' and debit_credit = 'H'").select(
+        "fiscal_year", "period", "document_no", "amount").collect()
+    before = {(r.fiscal_year, r.period, r.document_no, r.amount)
+              for r in clean.where("scenario_id = 'Ist' and debit_credit = 'H'").collect()}
+    changed = 0
+    expected = set()
+    for (y, m, doc, a) in before:
+        if (y, m) in low:
+            a = (a * cost[(y, m)] / ((1 - floor) * rev[(y, m)])).quantize(D("0.01"), ROUND_HALF_EVEN)
+            changed += 1
+        expected.add((y, m, doc, a))
+    assert changed > 0
+    assert {(r.fiscal_year, r.period, r.document_no, r.amount) for r in out} == expected
+
+
+def test_duplicate_deliveries_law(spark, data_dir):
+    journal = read_table(spark, f"{data_dir}/sf0.01", "journal")
+    dups = J.duplicate_deliveries_job(spark, f"{data_dir}/sf0.01")
+    extra = dups.agg(F.sum(F.col("copies") - 1)).first()[0]
+    assert extra == journal.count() - journal.distinct().count()
