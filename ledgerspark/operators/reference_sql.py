@@ -877,3 +877,88 @@ ORACLES.update({
     "margin_check": MARGIN_CHECK_SQL,
     "full_load": FULL_LOAD_SQL,
 })
+
+_JOURNAL_OUT = ("document_no, posting_date, account_id, costcenter_id, {amount} AS amount, "
+                "debit_credit, posting_text, scenario_id, fiscal_year, period, loaded_at, "
+                "source_file")
+
+
+def _rescaled(months: str, one_minus_int: str, scale: int) -> str:
+    """Journal with actual credit lines of ``months`` scaled by cost / (one_minus x rev).
+
+    The new amount is the exact quotient in cents, rounded half to even with
+    integer arithmetic.
+    """
+    new = """CAST((CASE WHEN 2 * rm > dd OR (2 * rm = dd AND q % 2 = 1) THEN q + 1 ELSE q END)
+                 * sg AS DECIMAL(38,0)) / 100"""
+    return "WITH " + CLEAN_LINES + f""",
+flags AS (SELECT fiscal_year, period,
+                 sum(CASE WHEN debit_credit = 'H' THEN amount END) AS rev,
+                 sum(CASE WHEN debit_credit = 'S' THEN amount END) AS cost
+          FROM clean WHERE scenario_id = 'Ist' GROUP BY fiscal_year, period),
+hit AS ({months}),
+j AS (SELECT c.*, hit.rev, hit.cost, hit.om,
+             abs(CAST(c.amount * 100 AS HUGEINT) * CAST(hit.cost * 100 AS HUGEINT)
+                 * CAST({10 ** scale} AS HUGEINT)) AS nn,
+             abs(CAST(hit.om AS HUGEINT) * CAST(hit.rev * 100 AS HUGEINT)) AS dd,
+             CASE WHEN (c.amount * hit.cost < 0) <> (hit.rev < 0) THEN -1 ELSE 1 END AS sg
+      FROM clean c LEFT JOIN hit ON c.fiscal_year = hit.fiscal_year AND c.period = hit.period),
+k AS (SELECT *, nn // dd AS q, nn - (nn // dd) * dd AS rm FROM j)
+SELECT {_JOURNAL_OUT.format(amount=f'''CAST(CASE WHEN om IS NOT NULL AND scenario_id = 'Ist'
+         AND debit_credit = 'H' THEN {new} ELSE amount END AS DECIMAL(18,2))''')}
+FROM k"""
+
+
+APPLY_MARGIN_FLOOR_SQL = _rescaled(
+    "SELECT fiscal_year, period, rev, cost, 98 AS om FROM flags "
+    "WHERE rev - cost < rev * 0.02 AND rev <> 0", "98", 2)
+
+APPLY_TARGET_MARGINS_SQL = _rescaled(
+    "SELECT f.fiscal_year, f.period, rev, cost, "
+    "CAST((1 - t.target_margin) * 10000 AS INTEGER) AS om FROM flags f "
+    "JOIN (SELECT DISTINCT * FROM margin_targets) t "
+    "ON f.fiscal_year = t.fiscal_year AND f.period = t.period WHERE rev <> 0", "om", 4)
+
+RUN_CHECKS_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({q})" for q in (STRUCTURE_CHECK_SQL, POSITIVE_AMOUNT_CHECK_SQL,
+                                      MARGIN_CHECK_SQL, CONTROL_TOTAL_RECONCILIATION_SQL))
+
+ORACLES.update({
+    "apply_margin_floor": APPLY_MARGIN_FLOOR_SQL,
+    "apply_target_margins": APPLY_TARGET_MARGINS_SQL,
+    "run_checks": RUN_CHECKS_SQL,
+})
+
+
+def _pct1(x: str) -> str:
+    return (f"(CASE WHEN ({x}) IS NULL THEN '' ELSE CAST(CAST(round(CAST(({x}) * 100 AS "
+            f"DECIMAL(38,10)), 1) AS DECIMAL(38,1)) AS VARCHAR) || '%' END)")
+
+
+def _pp2(d: str) -> str:
+    return (f"(CASE WHEN ({d}) IS NULL THEN '' ELSE CAST(CAST(round(CAST(abs({d}) * 100 AS "
+            f"DECIMAL(38,10)), 2) AS DECIMAL(38,2)) AS VARCHAR) || ' pp' END)")
+
+
+def _arrow(d: str) -> str:
+    return f"(CASE WHEN ({d}) > 0 THEN '▲ ' ELSE '▼ ' END)"
+
+
+KPI_LABELS_SQL = KPI_GRID + f"""
+SELECT kk.year, kk.month,
+       {_arrow('rev_var_ytd')} || {_pct1('abs(' + _rel('rev_var_ytd', 'rev_bud_ytd') + ')')}
+         AS rev_label,
+       {_arrow('var_ytd')} || {_pct1('abs(' + _rel('var_ytd', 'budget_ytd') + ')')} AS ebit_label,
+       {_arrow('gross_var_ytd')} || {_pct1('abs(' + _rel('gross_var_ytd', 'gross_bud_ytd') + ')')}
+         AS gross_label,
+       (CASE WHEN opex_var_ytd > 0 THEN '▼ ' ELSE '▲ ' END)
+         || {_pct1('abs(' + _rel('opex_var_ytd', 'opex_bud_ytd') + ')')} AS opex_label,
+       {_arrow('d_em')} || {_pp2('d_em')} AS ebit_margin_label,
+       {_arrow('d_gm')} || {_pp2('d_gm')} AS gross_margin_label,
+       {_arrow('d_sf')} || {_pp2('d_sf')} AS safety_label,
+       {_arrow('d_or')} || {_pp2('d_or')} AS opex_ratio_label,
+       CAST(ao.accounts_outside AS VARCHAR) || ' von ' || CAST(ao.accounts_total AS VARCHAR)
+         AS accounts_label
+FROM kk LEFT JOIN ({ACCOUNT_OUTLIERS_SQL}) ao ON ao.year = kk.year AND ao.month = kk.month"""
+
+ORACLES["kpi_labels"] = KPI_LABELS_SQL

@@ -42,7 +42,9 @@ JOBS = {
     "reference_check": J.reference_check_job, "pl_as_of_load": J.pl_as_of_load,
     "journal_stream_ledger": J.journal_stream_ledger, "column_check": J.column_check_job,
     "structure_check": J.structure_check, "margin_check": J.margin_check,
-    "full_load": J.full_load,
+    "full_load": J.full_load, "apply_margin_floor": J.apply_margin_floor,
+    "apply_target_margins": J.apply_target_margins, "run_checks": J.run_checks,
+    "kpi_labels": A.kpi_labels,
 }
 
 
