@@ -23,10 +23,19 @@ def _failures(rules) -> list[Column]:
         c = F.col(name)
         out.append(F.when(c.isNull(), F.lit(f"{name}:null")))
         if limit is not None:
-            out.append(F.when(F.char_length(c) > limit, F.lit(f"{name}:length")))
+            out.append(F.when(~fits(c, limit), F.lit(f"{name}:length")))
     return out
 
 
+def fits(c: Column, limit: int) -> Column:
+    """``char_length(c) <= limit``, with the byte length as a cheap first test.
+
+    A string of at most ``limit`` bytes has at most ``limit`` characters, so
+    the character count is only taken for the rare long strings.
+    """
+    return (F.octet_length(c) <= limit) | (F.char_length(c) <= limit)
+
+
 def is_clean(rules=JOURNAL_RULES) -> Column:
     """Predicate of a clean line: no declared column null or too long."""
     conds = []
@@ -34,7 +43,7 @@ def is_clean(rules=JOURNAL_RULES) -> Column:
         c = F.col(name)
         conds.append(c.isNotNull())
         if limit is not None:
-            conds.append(F.char_length(c) <= limit)
+            conds.append(fits(c, limit))
     return reduce(lambda a, b: a & b, conds)
 
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -168,17 +169,30 @@ def journal_cells(lines: DataFrame, dims: Dimensions, extra_keys: tuple = ()) ->
     """Clean lines summed per (year, month, account, cost centre, scenario).
 
     Only lines that can enter the fact by scenario and date are read; the
-    predicates reach the Parquet scan.  ``extra_keys`` adds grouping columns
-    that are carried through to the cells.
+    predicates reach the Parquet scan.  Amounts are summed as whole cents in a
+    long (exact, and far cheaper per row than a wide decimal buffer; the sum
+    would only overflow beyond 9 * 10^16 EUR, and then fails loudly under ANSI
+    mode).  ``extra_keys`` adds grouping columns that are carried through.
     """
     d = F.col("posting_date")
     return (lines.where(F.col("scenario_id").isin(*SCENARIO_KEYS) & in_calendar(d, dims))
             .groupBy(F.year(d).cast("short").alias("year"),
                      F.month(d).cast("short").alias("month"),
                      "account_id", "costcenter_id", "scenario_id", *extra_keys)
-            .agg(F.sum("amount").alias("amount"),
+            .agg(F.sum((F.col("amount") * 100).cast("long")).alias("_cents"),
                  F.count(F.lit(1)).alias("lines"),
-                 F.max(d).alias("last_date")))
+                 F.max(d).alias("last_date"))
+            .withColumn("amount", cents_to_amount(F.col("_cents"))).drop("_cents"))
+
+
+def cents_to_amount(cents: F.Column) -> F.Column:
+    """Exact amount from a whole number of cents, typed as Spark types a decimal sum.
+
+    A long has at most 19 digits, so decimal(20,0) x 0.01 is decimal(23,2)
+    and no scale is lost; the result is decimal(28,2), the type of a sum of
+    decimal(18,2), so later products keep every decimal place.
+    """
+    return (cents.cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast("decimal(28,2)")
 
 
 def allocate_cells(cells: DataFrame, ledger: Ledger, dims: Dimensions,
