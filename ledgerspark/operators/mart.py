@@ -104,21 +104,29 @@ def conform(allocated: DataFrame, dims: Dimensions) -> DataFrame:
 def assign_sequence(df: DataFrame, order_by: list[str], key: str, offset: int = 0) -> DataFrame:
     """Add a gap-free key ``offset + 1 ...`` in the order of ``order_by``.
 
-    The rows are range-partitioned and sorted by Spark (a random tie-breaker
-    lets even a hot run of equal keys split over tasks), then checkpointed to
-    the shared checkpoint folder so the order survives a lost executor.  Each
-    partition's row count is taken, a running sum over those few counts gives
-    each partition's first key, and rows number themselves from it.  No step
-    holds more than one partition, and the broadcast offset table has one row
-    per partition.
+    The input is written once to the shared checkpoint folder, because the
+    range partitioner samples its whole input before sorting and would
+    otherwise compute the upstream plan (the journal scan) twice.  Spark then
+    range-partitions and sorts the rows (a random last sort key lets even a
+    long run of equal keys split over tasks).  In the same pass each
+    row records its range partition and its position inside it, and the rows
+    are written as a Parquet table under the shared checkpoint folder, which
+    cuts the lineage: a lost executor re-reads the table instead of re-sorting
+    differently.  Then each partition's row count is taken, a running sum over
+    those counts (one row per partition) gives each partition's first key,
+    and the offsets are broadcast back.  No step holds more than one
+    partition of rows.
     """
-    from ledgerspark.session import checkpoint_root
-
-    checkpoint_root(df.sparkSession)
-    ordered = df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by], F.rand(17))
-    ordered = ordered.checkpoint(eager=True)
-    mid = F.monotonically_increasing_id()
-    numbered = ordered.withColumn("_mid", mid).withColumns({
+    from ledgerspark.session import work_path
+
+    spark = df.sparkSession
+    staged = work_path(spark, "sequence-input")
+    path = work_path(spark, "sequence")
+    df.write.parquet(staged)
+    ordered = spark.read.parquet(staged).orderBy(
+        *[F.col(c).asc_nulls_first() for c in order_by], F.rand(17))
+    ordered.withColumn("_mid", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path).withColumns({
         "_part": F.shiftright(F.col("_mid"), 33),
         "_pos": F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)),
     })
@@ -132,18 +140,50 @@ def assign_sequence(df: DataFrame, order_by: list[str], key: str, offset: int =
             .drop("_mid", "_part", "_pos", "_start"))
 
 
-FACT_ORDER = ["posting_date", "account_id", "costcenter_id", "scenario_id", "product_id",
+# Order of the fact's journal key.  Dimension keys are ranks of their ids in
+# code-point order, so sorting by key is sorting by id; scenario ids sort as
+# text ('Ist' before 'Plan').
+FACT_ORDER = ["date_key", "account_key", "costcenter_key", "scenario_id", "product_key",
               "document_no", "amount"]
 
 
+def conform_keys(allocated: DataFrame, dims: Dimensions) -> DataFrame:
+    """Allocated rows that match every dimension, with surrogate keys only.
+
+    The same matching as ``conform``, joined to key-only projections of the
+    dimensions so the rows stay narrow for the sort that numbers them.
+    """
+    rows = allocated.where(F.col("scenario_id").isin(*SCENARIO_KEYS)
+                           & in_calendar(F.col("posting_date"), dims))
+    acc = dims.account.select("account_id", "account_key")
+    cc = dims.cost_center.select("costcenter_id", "costcenter_key")
+    prod = dims.product.select("product_id", "product_key")
+    d = F.col("posting_date")
+    return (rows.join(acc, "account_id").join(cc, "costcenter_id").join(prod, "product_id")
+            .select(
+                (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
+                .alias("date_key"),
+                "account_key", "costcenter_key", "product_key",
+                F.when(F.col("cost_type_id") == "variabel", F.lit(1)).otherwise(F.lit(2))
+                .cast("int").alias("cost_type_key"),
+                _scenario_key(F.col("scenario_id")).alias("scenario_key"),
+                "scenario_id", "document_no", "amount",
+                F.year(d).cast("short").alias("year"), F.month(d).cast("short").alias("month"),
+                F.date_format(d, "yyyy-MM").alias("year_month")))
+
+
 def fact_rows(ledger: Ledger, dims: Dimensions, lines: DataFrame | None = None,
               key_offset: int = 0, overhead: str = OVERHEAD_PRODUCT) -> DataFrame:
-    """Allocated, conforming rows with keys, attributes and the gap-free journal key."""
+    """Allocated, conforming rows with surrogate keys and the gap-free journal key.
+
+    Only the columns the fact needs are carried into the sort.
+    """
     if lines is None:
         lines = clean_lines(ledger.journal)
-    allocated = allocate(lines, ledger.allocation_rules, overhead)
-    wide = conform(allocated, dims)
-    return assign_sequence(wide, FACT_ORDER, "journal_key", key_offset)
+    narrow = lines.select("document_no", "posting_date", "account_id", "costcenter_id",
+                          "amount", "scenario_id")
+    allocated = allocate(narrow, ledger.allocation_rules, overhead)
+    return assign_sequence(conform_keys(allocated, dims), FACT_ORDER, "journal_key", key_offset)
 
 
 def fact_table(rows: DataFrame) -> DataFrame:
@@ -153,14 +193,29 @@ def fact_table(rows: DataFrame) -> DataFrame:
         F.lit("EUR").alias("currency"), "year", "month", "year_month")
 
 
-def pl_view(rows: DataFrame) -> DataFrame:
-    """Fact rows with every dimension attribute and the amount signed by the account."""
-    return rows.select(
-        "journal_key", F.col("posting_date").alias("full_date"), "year", "quarter", "month",
+def pl_view(rows: DataFrame, dims: Dimensions) -> DataFrame:
+    """Fact rows with every dimension attribute and the amount signed by the account.
+
+    Attributes are joined back by surrogate key from the (broadcast) dimensions.
+    """
+    acc = dims.account.select("account_key", "account_id", "account_name", "account_category",
+                              "pl_line", "pl_sort", "sign")
+    cc = dims.cost_center.select("costcenter_key", "costcenter_id", "costcenter_name", "area",
+                                 "cost_owner_id")
+    prod = dims.product.select("product_key", "product_id", "product_name", "margin_class")
+    wide = rows.join(acc, "account_key").join(cc, "costcenter_key").join(prod, "product_key")
+    key = F.col("date_key")
+    full_date = F.make_date((key / 10000).cast("int"), ((key / 100).cast("int") % 100),
+                            key % 100)
+    return wide.select(
+        "journal_key", full_date.alias("full_date"), "year",
+        F.quarter(full_date).cast("short").alias("quarter"), "month",
         D.month_name_de(F.col("month")).alias("month_name"),
         "account_id", "account_name", "account_category", "pl_line", "pl_sort", "sign",
         "costcenter_id", "costcenter_name", "area", "cost_owner_id",
-        "product_id", "product_name", "margin_class", "cost_type_id", "scenario_id",
+        "product_id", "product_name", "margin_class",
+        F.when(F.col("cost_type_key") == 1, F.lit("variabel")).otherwise(F.lit("fix"))
+        .alias("cost_type_id"), "scenario_id",
         F.col("amount").cast("decimal(18,6)").alias("raw_amount"),
         (F.col("amount") * F.col("sign")).cast("decimal(18,6)").alias("signed_amount"))
 

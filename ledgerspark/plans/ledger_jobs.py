@@ -146,7 +146,8 @@ def fact_journal(spark: SparkSession, root: str) -> DataFrame:
 
 def pl_view_job(spark: SparkSession, root: str) -> DataFrame:
     ledger = read_ledger(spark, root)
-    return pl_view(fact_rows(ledger, dimensions(ledger)))
+    dims = dimensions(ledger)
+    return pl_view(fact_rows(ledger, dims), dims)
 
 
 def mart_sql_access(spark: SparkSession, root: str, view: str = "pl") -> DataFrame:
@@ -158,7 +159,8 @@ def mart_sql_access(spark: SparkSession, root: str, view: str = "pl") -> DataFra
     P&L line over the whole mart.
     """
     ledger = read_ledger(spark, root)
-    pl_view(fact_rows(ledger, dimensions(ledger))).createOrReplaceTempView(view)
+    dims = dimensions(ledger)
+    pl_view(fact_rows(ledger, dims), dims).createOrReplaceTempView(view)
     return spark.sql(f"""
         SELECT year, pl_line,
                CAST(SUM(CASE WHEN scenario_id = 'Ist' THEN signed_amount END) AS DECIMAL(38,6))
