@@ -20,6 +20,7 @@ from ledgerspark.sources import schemas
 from ledgerspark.sources.tables import read_csv, read_ledger, read_table, write_csv
 from ledgerspark.streaming.journal_stream import (read_journal_stream, read_totals,
                                                   run_ledger_stream)
+from tests.conftest import assert_same_rows
 from tests.ledger_rows import ACCOUNTS, ledger, line
 
 
@@ -221,3 +222,22 @@ def test_duplicate_deliveries_law(spark, data_dir):
     dups = J.duplicate_deliveries_job(spark, f"{data_dir}/sf0.01")
     extra = dups.agg(F.sum(F.col("copies") - 1)).first()[0]
     assert extra == journal.count() - journal.distinct().count()
+
+
+def test_analytics_from_the_published_mart_equal_the_raw_path(spark, data_dir):
+    from ledgerspark.operators import analytics as A
+    from ledgerspark.operators import reports as R
+    root = f"{data_dir}/sf0.001"
+    lg = read_ledger(spark, root)
+    dims = dimensions(lg)
+    mart = fresh("mart-cells")
+    L.full_load(spark, lg, mart)
+    raw = J.pl_cells(lg, dims)
+    published = S.mart_cells(spark, mart)
+    for fn in (A.pl_cascade, A.category_share, A.margin_class_leverage, A.data_freshness):
+        assert_same_rows([tuple(r) for r in fn(published).collect()],
+                         [tuple(r) for r in fn(raw).collect()], label=fn.__name__)
+    assert_same_rows([tuple(r) for r in R.overview(published, dims).collect()],
+                     [tuple(r) for r in R.overview(raw, dims).collect()], label="overview")
+    only_2023 = S.mart_cells(spark, mart, years=[2023])
+    assert {r.year for r in only_2023.select("year").distinct().collect()} == {2023}
