@@ -962,3 +962,26 @@ SELECT kk.year, kk.month,
 FROM kk LEFT JOIN ({ACCOUNT_OUTLIERS_SQL}) ao ON ao.year = kk.year AND ao.month = kk.month"""
 
 ORACLES["kpi_labels"] = KPI_LABELS_SQL
+
+
+COST_CENTER_YTD_SQL = BASE + "," + MONTHS + f""",
+cc AS (SELECT DISTINCT area, costcenter_id, costcenter_name, cost_owner_id FROM pl WHERE {OPEX}),
+agg AS (SELECT costcenter_id, year, month, {_act(OPEX)} AS opex, {_bud(OPEX)} AS opex_bud,
+               {_act(OPEX + ' AND ' + PERS)} AS pers
+        FROM pl WHERE {OPEX} GROUP BY costcenter_id, year, month),
+grid AS (SELECT cc.*, months.year, months.month, agg.opex, agg.opex_bud, agg.pers
+         FROM cc CROSS JOIN months
+         LEFT JOIN agg ON agg.costcenter_id = cc.costcenter_id AND agg.year = months.year
+                      AND agg.month = months.month),
+y AS (SELECT *, {_m('sum(opex) OVER (PARTITION BY costcenter_id, year ORDER BY month)')} AS opex_ytd,
+             {_m('sum(opex_bud) OVER (PARTITION BY costcenter_id, year ORDER BY month)')}
+               AS opex_bud_ytd,
+             sum(pers) OVER (PARTITION BY costcenter_id, year ORDER BY month) AS pers_ytd
+      FROM grid)
+SELECT area, costcenter_id, costcenter_name, cost_owner_id, year, month, opex_ytd, opex_bud_ytd,
+       {_m('-' + _sub('opex_ytd', 'opex_bud_ytd'))} AS var_ytd_nat,
+       -{_rel(_sub('opex_ytd', 'opex_bud_ytd'), 'opex_bud_ytd')} AS var_ytd_pct_nat,
+       {_rel('abs(pers_ytd)', 'opex_ytd')} AS pers_mix_ytd
+FROM y"""
+
+ORACLES["cost_center_ytd"] = COST_CENTER_YTD_SQL

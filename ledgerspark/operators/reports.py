@@ -227,3 +227,22 @@ def product_margin_report(cells: DataFrame, dims: Dimensions) -> DataFrame:
     g = g.join(prod, "product_id", "left").join(lev, ["year", "margin_class"], "left")
     return g.select("year", "product_id", "product_name", "margin_class", "rev", "cm", "cm_bud",
                     "cm_rate", "cm_rate_bud", "cm_rate_py", "cm_share", "leverage")
+
+
+def cost_center_ytd(cells: DataFrame, dims: Dimensions) -> DataFrame:
+    """Month-grain year-to-date OpEx per cost centre against budget, natural sign.
+
+    One row per cost centre with OpEx postings and calendar month.  OpEx
+    carries a negative sign, so the natural variance flips it: overspending
+    is positive.  The personnel share is of the centre's YTD OpEx.
+    """
+    by = ["area", "costcenter_id", "costcenter_name", "cost_owner_id"]
+    g = densify(monthly(cells.where(pred("opex")), by, ("opex", "pers")), by,
+                dims.start, dims.end)
+    g = with_ytd(g, by, ["opex", "opex_bud", "pers"])
+    var = sub("opex_ytd", "opex_bud_ytd")
+    return g.select(
+        *by, "year", "month", "opex_ytd", "opex_bud_ytd",
+        (-var).cast(MONEY).alias("var_ytd_nat"),
+        (-rel(var, "opex_bud_ytd")).alias("var_ytd_pct_nat"),
+        rel(F.abs("pers_ytd"), "opex_ytd").alias("pers_mix_ytd"))

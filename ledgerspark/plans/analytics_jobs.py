@@ -175,3 +175,8 @@ def cost_center_report(spark: SparkSession, root: str) -> DataFrame:
 def product_margin_report(spark: SparkSession, root: str) -> DataFrame:
     c = pl_context(spark, root)
     return R.product_margin_report(c.cells, c.dims)
+
+
+def cost_center_ytd(spark: SparkSession, root: str) -> DataFrame:
+    c = pl_context(spark, root)
+    return R.cost_center_ytd(c.cells, c.dims)

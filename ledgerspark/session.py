@@ -32,9 +32,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """Folder shared by the cluster for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).  Only
-    when neither is set, as in local tests, a fresh local folder is created and
-    registered as the checkpoint dir.
+    Read from the context's checkpoint dir or the ``spark.checkpoint.dir``
+    setting.  Only a local-mode session without either (tests, a laptop) gets
+    a fresh local folder; on a cluster the setting is required, since a
+    machine-local folder would not survive a lost executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,6 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     local = tempfile.mkdtemp(prefix="ledgerspark-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local

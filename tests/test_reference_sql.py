@@ -44,7 +44,7 @@ JOBS = {
     "structure_check": J.structure_check, "margin_check": J.margin_check,
     "full_load": J.full_load, "apply_margin_floor": J.apply_margin_floor,
     "apply_target_margins": J.apply_target_margins, "run_checks": J.run_checks,
-    "kpi_labels": A.kpi_labels,
+    "kpi_labels": A.kpi_labels, "cost_center_ytd": A.cost_center_ytd,
 }
 
 
