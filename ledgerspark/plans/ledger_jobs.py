@@ -263,19 +263,23 @@ def monthly_margins(spark: SparkSession, root: str) -> DataFrame:
 
 
 def adjust_and_verify(spark: SparkSession, root: str, out_dir: str,
-                      floor: str = "0.02", raise_on_failure: bool = True) -> DataFrame:
+                      floor: str = "0.02", raise_on_failure: bool = True,
+                      structure: dict | None = None) -> DataFrame:
     """Adjust actual revenue, check the result, and write the extracts only if all pass.
 
-    The adjusted journal is checkpointed once, so the checks and the extract
-    read the same lines.  On a failed check nothing is written and earlier
-    extracts stay; with ``raise_on_failure`` the job then fails naming every
-    failed check.
+    The adjusted journal is staged once in the shared checkpoint folder, so
+    the checks and the extract read the same lines.  On a failed check
+    nothing is written and earlier extracts stay; with ``raise_on_failure``
+    the job then fails naming every failed check.
     """
     checkpoint_root(spark)
     targets = read_table(spark, root, "margin_targets")
     adjusted = P.apply_target_margins(P.apply_margin_floor(_clean(spark, root), floor), targets)
-    adjusted = adjusted.checkpoint(eager=True)
-    report = Q.run_checks(adjusted, targets, read_table(spark, root, "control_totals")).cache()
+    staged = work_path(spark, "adjusted-journal")
+    adjusted.write.parquet(staged)
+    adjusted = spark.read.parquet(staged)
+    report = Q.run_checks(adjusted, targets, read_table(spark, root, "control_totals"),
+                          structure).cache()
     failed = Q.failed_checks(report)
     if not failed:
         for name in ("accounts", "cost_centers", "products"):

@@ -102,6 +102,20 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
     return reader.csv(path)
 
 
+def read_ledger_csv(spark: SparkSession, folder: str, rules: DataFrame) -> Ledger:
+    """The ledger from CSV extracts ``journal``, ``accounts``, ``cost_centers`` and
+    ``products`` under ``folder`` (each a file or a folder of part files); the
+    allocation rules are maintained separately and passed in."""
+    f = folder.rstrip("/")
+    return Ledger(
+        journal=read_csv(spark, f"{f}/journal", schemas.JOURNAL),
+        accounts=read_csv(spark, f"{f}/accounts", schemas.ACCOUNTS),
+        cost_centers=read_csv(spark, f"{f}/cost_centers", schemas.COST_CENTERS),
+        products=read_csv(spark, f"{f}/products", schemas.PRODUCTS),
+        allocation_rules=rules,
+    )
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write an extract with a header, quoting only where a field needs it."""
     (df.write.mode("errorifexists")

@@ -241,3 +241,38 @@ def test_analytics_from_the_published_mart_equal_the_raw_path(spark, data_dir):
                      [tuple(r) for r in R.overview(raw, dims).collect()], label="overview")
     only_2023 = S.mart_cells(spark, mart, years=[2023])
     assert {r.year for r in only_2023.select("year").distinct().collect()} == {2023}
+
+
+def test_extracts_are_written_only_when_checks_pass_and_load_back(spark):
+    from ledgerspark.sources.tables import read_ledger_csv
+    # A made-up ledger whose checks all pass: positive amounts, margin above the floor,
+    # a target month hit exactly, and control totals equal to the journal.
+    src = fresh("src")
+    lines = [line("2022-01-31", "4000", "1000", doc="BLG-1"),
+             line("2022-01-31", "5000", "900", doc="BLG-2"),
+             line("2022-02-28", "4000", "500", doc="BLG-3", text='Erlöse "Nord", Q1'),
+             line("2022-02-28", "6300", "450", doc="BLG-4")]
+    lg = ledger(spark, lines)
+    lg.journal.write.parquet(f"{src}/journal.parquet")
+    lg.accounts.write.parquet(f"{src}/accounts.parquet")
+    lg.cost_centers.write.parquet(f"{src}/cost_centers.parquet")
+    lg.products.write.parquet(f"{src}/products.parquet")
+    spark.createDataFrame([(2022, 2, D("0.1000"))], schemas.MARGIN_TARGETS).write.parquet(
+        f"{src}/margin_targets.parquet")
+    control = [("Ist", 2022, "revenue", D("1500")), ("Ist", 2022, "ebit", D("150"))]
+    spark.createDataFrame(control, schemas.CONTROL_TOTALS).write.parquet(
+        f"{src}/control_totals.parquet")
+    out = os.path.join(fresh("extracts"), "run")
+    structure = {"rows": 4, "accounts": 3, "cost_centers": 2, "dates": 2}
+    report = J.adjust_and_verify(spark, src, out, structure=structure)
+    assert report.where("not passed").count() == 0
+    back = read_ledger_csv(spark, out, lg.allocation_rules)
+    assert sorted(map(tuple, back.journal.collect())) == sorted(map(tuple, lg.journal.collect()))
+    assert sorted(map(tuple, back.accounts.collect())) == sorted(map(tuple, lg.accounts.collect()))
+    mart = fresh("csv-mart")
+    counts = {r.table_name: r.row_count for r in L.full_load(spark, back, mart).collect()}
+    assert counts["raw_journal"] == 4 and counts["fact_journal"] == 8
+    failing = os.path.join(fresh("extracts"), "run")
+    with pytest.raises(Q.ChecksFailed):
+        J.adjust_and_verify(spark, src, failing)
+    assert not os.path.exists(failing)
