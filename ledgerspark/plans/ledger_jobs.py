@@ -24,6 +24,7 @@ from ledgerspark.operators.mart import (dimensions, fact_rows, pl_cells, pl_view
                                         reference_check)
 from ledgerspark.plans import load as L
 from ledgerspark.plans import mart_store as S
+from ledgerspark.plans.sql_access import query_mart
 from ledgerspark.session import checkpoint_root, work_path
 from ledgerspark.sources.schemas import JOURNAL_COLUMNS
 from ledgerspark.sources.tables import read_ledger, read_table, write_csv
@@ -150,26 +151,17 @@ def pl_view_job(spark: SparkSession, root: str) -> DataFrame:
     return pl_view(fact_rows(ledger, dims), dims)
 
 
-def mart_sql_access(spark: SparkSession, root: str, view: str = "pl") -> DataFrame:
-    """Register the P&L view for ad-hoc SQL and answer an analyst query with it.
+def mart_sql_access(spark: SparkSession, root: str) -> DataFrame:
+    """Load and publish the mart, expose it to SQL, and answer an analyst query.
 
-    The view is a temporary view over the lazy plan, so every query an
-    analyst runs against it goes through Catalyst with pushdown into the
-    journal scan.  The sample query: actual, budget and variance per year and
-    P&L line over the whole mart.
+    The views read the published Parquet tables, so every later query an
+    analyst runs is pruned by year and month and never recomputes the fact.
+    The sample query: actual, budget and variance per year and P&L line.
     """
-    ledger = read_ledger(spark, root)
-    dims = dimensions(ledger)
-    pl_view(fact_rows(ledger, dims), dims).createOrReplaceTempView(view)
-    return spark.sql(f"""
-        SELECT year, pl_line,
-               CAST(SUM(CASE WHEN scenario_id = 'Ist' THEN signed_amount END) AS DECIMAL(38,6))
-                 AS actual,
-               CAST(SUM(CASE WHEN scenario_id = 'Plan' THEN signed_amount END) AS DECIMAL(38,6))
-                 AS budget,
-               COUNT(*) AS fact_rows
-        FROM {view}
-        GROUP BY year, pl_line""").withColumn("var", sub("actual", "budget").cast(MONEY))
+    mart = work_path(spark, "mart")
+    L.full_load(spark, read_ledger(spark, root), mart)
+    out = query_mart(spark, mart)
+    return out.withColumn("var", sub("actual", "budget").cast(MONEY))
 
 
 def full_load(spark: SparkSession, root: str) -> DataFrame:

@@ -276,3 +276,20 @@ def test_extracts_are_written_only_when_checks_pass_and_load_back(spark):
     with pytest.raises(Q.ChecksFailed):
         J.adjust_and_verify(spark, src, failing)
     assert not os.path.exists(failing)
+
+
+def test_sql_over_the_published_mart_matches_the_p_and_l_view(spark, data_dir):
+    from ledgerspark.plans.sql_access import register_mart_views
+    root = f"{data_dir}/sf0.001"
+    mart = fresh("sql-mart")
+    lg = read_ledger(spark, root)
+    L.full_load(spark, lg, mart)
+    register_mart_views(spark, mart, prefix="t_")
+    via_sql = spark.sql("SELECT * FROM t_pl")
+    direct = J.pl_view_job(spark, root)
+    cols = [c for c in direct.columns if c != "journal_key"]
+    assert via_sql.select(cols).exceptAll(direct.select(cols)).count() == 0
+    assert direct.select(cols).exceptAll(via_sql.select(cols)).count() == 0
+    pruned = spark.sql("SELECT count(*) FROM t_pl WHERE year = 2023")
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
