@@ -9,8 +9,8 @@ Time logic runs on the calendar, not on the rows present: the aggregated
 measures are joined to a dense spine of every slice times every calendar
 month, so a month without postings still has a YTD value and the month
 twelve rows back is always the same month a year earlier.  The spine is built
-by exploding a month sequence per slice (no cross join), and its size is
-slices x months, independent of the journal.
+by exploding the calendar's month sequence per slice (no cross join), and
+its size is slices x months, independent of the journal.
 """
 
 from __future__ import annotations
@@ -87,38 +87,30 @@ def monthly(cells: DataFrame, by: list[str], groups=tuple(MEASURE_NAMES)) -> Dat
     return cells.groupBy(*by, "year", "month").agg(*measure_columns(groups))
 
 
-def month_spine(slices: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Every slice row times every calendar month from ``start`` to ``end``."""
-    lo = start.year * 12 + start.month - 1
-    hi = end.year * 12 + end.month - 1
-    idx = F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("_idx")
-    return (slices.select("*", idx)
-            .select(*slices.columns,
-                    F.floor(F.col("_idx") / 12).cast("short").alias("year"),
-                    (F.col("_idx") % 12 + 1).cast("short").alias("month")))
-
-
 def densify(monthly_df: DataFrame, by: list[str], start: dt.date, end: dt.date) -> DataFrame:
     """Measures on a dense (slice x calendar month) grid; missing cells are null.
 
-    Slices are those present in ``monthly_df``.  Months outside the calendar
-    are dropped.  Both sides hold at most slices x calendar months rows, and
-    slices are master-data values (areas, accounts, products, P&L lines), so
-    the measures side is broadcast.
+    Slices are those present in ``monthly_df``; months outside the calendar
+    are dropped.  One pass: each slice's months (at most the calendar's
+    length, so the group is bounded) are packed into a map keyed by month
+    index, then the calendar's month sequence is exploded and looked up.  No
+    join and no second read of the input.
     """
-    spark = monthly_df.sparkSession
-    if by:
-        slices = monthly_df.select(*by).distinct()
-    else:
-        slices = spark.range(1).select()
-    spine = month_spine(slices, start, end)
-    m = F.broadcast(monthly_df).alias("m")
-    s = spine.alias("s")
-    cond = [F.col(f"s.{c}").eqNullSafe(F.col(f"m.{c}")) for c in by + ["year", "month"]]
+    lo = start.year * 12 + start.month - 1
+    hi = end.year * 12 + end.month - 1
+    idx = month_index("year", "month")
     measures = [c for c in monthly_df.columns if c not in by + ["year", "month"]]
-    return s.join(m, cond, "left").select(
-        *[F.col(f"s.{c}").alias(c) for c in by + ["year", "month"]],
-        *[F.col(f"m.{c}").alias(c) for c in measures])
+    inside = monthly_df.where(idx.between(lo, hi))
+    packed_col = F.map_from_entries(F.collect_list(F.struct(idx.alias("k"), F.struct(
+        *[F.col(m) for m in measures]).alias("v")))).alias("_m")
+    packed = inside.groupBy(*by).agg(packed_col) if by else inside.agg(packed_col)
+    grid = packed.select(*by, "_m", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("_idx"))
+    cell = F.try_element_at(F.col("_m"), F.col("_idx"))
+    return grid.select(
+        *by,
+        F.floor(F.col("_idx") / 12).cast("short").alias("year"),
+        (F.col("_idx") % 12 + 1).cast("short").alias("month"),
+        *[cell[m].alias(m) for m in measures])
 
 
 def ytd(c: Column | str, by: list[str]) -> Column:

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.planning import monthly_margins
+from ledgerspark.session import stage
 
 CHECK_SCHEMA = "check string, actual double, expected double, tolerance double, passed boolean"
 
@@ -36,14 +36,40 @@ def _report(df: DataFrame) -> DataFrame:
                      F.col("passed").cast("boolean"))
 
 
-def structure_check(lines: DataFrame, rows: int = EXPECTED_STRUCTURE["rows"],
-                    accounts: int = EXPECTED_STRUCTURE["accounts"],
-                    cost_centers: int = EXPECTED_STRUCTURE["cost_centers"],
-                    dates: int = EXPECTED_STRUCTURE["dates"]) -> DataFrame:
-    counts = lines.agg(F.count(F.lit(1)).alias("rows"),
-                       F.countDistinct("account_id").alias("accounts"),
-                       F.countDistinct("costcenter_id").alias("cost_centers"),
-                       F.countDistinct("posting_date").alias("dates"))
+CUBE_KEYS = ["scenario_id", "fiscal_year", "period", "debit_credit", "account_id",
+             "costcenter_id", "posting_date"]
+
+
+def check_cube(lines: DataFrame) -> DataFrame:
+    """Every aggregate the journal checks need, from one pass over the lines.
+
+    Grouping sets give, in one scan with a map-side partial aggregate: totals
+    per (scenario, fiscal year, period, debit/credit flag), and one row per
+    distinct account, cost centre and posting date.  The result is bounded by
+    master data and the calendar, never by the journal.
+    """
+    sets = [["scenario_id", "fiscal_year", "period", "debit_credit"], ["account_id"],
+            ["costcenter_id"], ["posting_date"]]
+    return lines.groupingSets(sets, *CUBE_KEYS).agg(
+        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("amount") <= 0).alias("nonpositive"),
+        F.grouping("scenario_id").alias("g_flags"), F.grouping("account_id").alias("g_account"),
+        F.grouping("costcenter_id").alias("g_costcenter"),
+        F.grouping("posting_date").alias("g_date"))
+
+
+def _flags(cube: DataFrame) -> DataFrame:
+    return cube.where(F.col("g_flags") == 0)
+
+
+def _structure(cube: DataFrame, rows: int, accounts: int, cost_centers: int,
+               dates: int) -> DataFrame:
+    counts = cube.agg(
+        F.coalesce(F.sum(F.when(F.col("g_flags") == 0, F.col("lines"))), F.lit(0)).alias("rows"),
+        F.count_if((F.col("g_account") == 0) & F.col("account_id").isNotNull()).alias("accounts"),
+        F.count_if((F.col("g_costcenter") == 0) & F.col("costcenter_id").isNotNull())
+        .alias("cost_centers"),
+        F.count_if((F.col("g_date") == 0) & F.col("posting_date").isNotNull()).alias("dates"))
     s = counts.selectExpr(
         f"stack(4, 'rows', rows, {rows}L, 'accounts', accounts, {accounts}L, "
         f"'cost_centers', cost_centers, {cost_centers}L, 'dates', dates, {dates}L) "
@@ -52,17 +78,24 @@ def structure_check(lines: DataFrame, rows: int = EXPECTED_STRUCTURE["rows"],
                                   "passed": F.col("actual") == F.col("expected")}))
 
 
-def positive_amount_check(lines: DataFrame) -> DataFrame:
-    c = lines.agg(F.count_if(F.col("amount") <= 0).alias("actual"))
+def _positive(cube: DataFrame) -> DataFrame:
+    c = _flags(cube).agg(F.coalesce(F.sum("nonpositive"), F.lit(0)).alias("actual"))
     return _report(c.select(F.lit("positive_amounts").alias("check"), "actual",
                             F.lit(0).alias("expected"), F.lit(0).alias("tolerance"),
                             (F.col("actual") == 0).alias("passed")))
 
 
-def margin_check(lines: DataFrame, targets: DataFrame, floor: float = 0.02,
-                 tolerance: float = 0.00001) -> DataFrame:
-    """No actual month below the floor; each target month within tolerance of its target."""
-    m = monthly_margins(lines)
+def _margins(cube: DataFrame, scenario: str = "Ist") -> DataFrame:
+    f = _flags(cube).where(F.col("scenario_id") == scenario)
+    m = f.groupBy("fiscal_year", "period").agg(
+        F.sum(F.when(F.col("debit_credit") == "H", F.col("amount"))).alias("revenue"),
+        F.sum(F.when(F.col("debit_credit") == "S", F.col("amount"))).alias("cost"))
+    return m.withColumn("margin", F.when(F.col("cost").isNotNull(), F.try_divide(
+        (F.col("revenue") - F.col("cost")).cast("double"), F.col("revenue").cast("double"))))
+
+
+def _margin(cube: DataFrame, targets: DataFrame, floor: float, tolerance: float) -> DataFrame:
+    m = _margins(cube)
     below = m.agg(F.count_if(F.col("margin") < F.lit(floor - tolerance)).alias("actual"))
     below = below.select(F.lit("below_floor").alias("check"), "actual",
                          F.lit(0).alias("expected"), F.lit(0).alias("tolerance"),
@@ -79,10 +112,8 @@ def margin_check(lines: DataFrame, targets: DataFrame, floor: float = 0.02,
     return _report(below).unionByName(_report(hit))
 
 
-def control_total_reconciliation(lines: DataFrame, control: DataFrame,
-                                 tolerance: str = "0.005") -> DataFrame:
-    """Revenue and EBIT per scenario and year against the source system's totals."""
-    tot = lines.groupBy("scenario_id", "fiscal_year").agg(
+def _control(cube: DataFrame, control: DataFrame, tolerance: str) -> DataFrame:
+    tot = _flags(cube).groupBy("scenario_id", "fiscal_year").agg(
         F.sum(F.when(F.col("debit_credit") == "H", F.col("amount"))).alias("_h"),
         F.sum(F.when(F.col("debit_credit") == "S", F.col("amount"))).alias("_s"))
     c = control.select("scenario_id", "fiscal_year", "measure", "expected").distinct()
@@ -98,11 +129,43 @@ def control_total_reconciliation(lines: DataFrame, control: DataFrame,
         F.coalesce(F.abs(actual - F.col("expected")) <= tol, F.lit(False)).alias("passed")))
 
 
+def structure_check(lines: DataFrame, rows: int = EXPECTED_STRUCTURE["rows"],
+                    accounts: int = EXPECTED_STRUCTURE["accounts"],
+                    cost_centers: int = EXPECTED_STRUCTURE["cost_centers"],
+                    dates: int = EXPECTED_STRUCTURE["dates"]) -> DataFrame:
+    """Row count and distinct accounts, cost centres and dates against expectations."""
+    return _structure(check_cube(lines), rows, accounts, cost_centers, dates)
+
+
+def positive_amount_check(lines: DataFrame) -> DataFrame:
+    """Lines with an amount of zero or below (direction belongs in the flag)."""
+    return _positive(check_cube(lines))
+
+
+def margin_check(lines: DataFrame, targets: DataFrame, floor: float = 0.02,
+                 tolerance: float = 0.00001) -> DataFrame:
+    """No actual month below the floor; each target month within tolerance of its target."""
+    return _margin(stage(check_cube(lines), "check-cube"), targets, floor, tolerance)
+
+
+def control_total_reconciliation(lines: DataFrame, control: DataFrame,
+                                 tolerance: str = "0.005") -> DataFrame:
+    """Revenue and EBIT per scenario and year against the source system's totals."""
+    return _control(check_cube(lines), control, tolerance)
+
+
 def run_checks(lines: DataFrame, targets: DataFrame, control: DataFrame,
                structure: dict | None = None, floor: float = 0.02) -> DataFrame:
-    """Every journal check in one report, passed or not."""
-    parts = [structure_check(lines, **(structure or {})), positive_amount_check(lines),
-             margin_check(lines, targets, floor), control_total_reconciliation(lines, control)]
+    """Every journal check in one report, passed or not, from one pass over the lines.
+
+    The check cube is staged once in the shared checkpoint folder; every
+    check then reads that small table.
+    """
+    cube = stage(check_cube(lines), "check-cube")
+    st = {**EXPECTED_STRUCTURE, **(structure or {})}
+    parts = [_structure(cube, st["rows"], st["accounts"], st["cost_centers"], st["dates"]),
+             _positive(cube), _margin(cube, targets, floor, 0.00001),
+             _control(cube, control, "0.005")]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -19,15 +19,14 @@ from ledgerspark.operators.cube import (IST, pred, act, bud, densify, monthly, p
 from ledgerspark.operators.mart import Dimensions
 
 
-def _prev_year_join(df: DataFrame, keys: list[str], cols: dict[str, str]) -> DataFrame:
-    """Attach values of the same group one year earlier (null when absent)."""
-    prev = df.select(*[F.col(k).alias(f"_p_{k}") for k in keys],
-                     (F.col("year") + 1).cast("short").alias("_p_year"),
-                     *[F.col(src).alias(dst) for src, dst in cols.items()])
-    cond = [F.col("year") == F.col("_p_year")] + [
-        F.col(k).eqNullSafe(F.col(f"_p_{k}")) for k in keys]
-    return df.join(prev, reduce(lambda a, b: a & b, cond), "left").drop(
-        "_p_year", *[f"_p_{k}" for k in keys])
+def _prev_year(c: str, keys: list[str]) -> Column:
+    """Value of the same group one year earlier, null when that year has no row.
+
+    A range frame on the year, so it needs no self-join (which would read the
+    input twice) and skips missing years correctly.
+    """
+    w = Window.partitionBy(*keys).orderBy("year").rangeBetween(-1, -1)
+    return F.max(c).over(w)
 
 
 def monthly_pl_summary(cells: DataFrame) -> DataFrame:
@@ -60,7 +59,7 @@ def period_pl_summary(cells: DataFrame, dims: Dimensions, grain: str = "quarter"
         F.sum("actual").cast(MONEY).alias("ebit"), F.sum("budget").cast(MONEY).alias("ebit_bud"),
         F.max_by("actual_ytd", "month").cast(MONEY).alias("ebit_ytd"),
         F.max_by("budget_ytd", "month").cast(MONEY).alias("ebit_bud_ytd"))
-    p = _prev_year_join(p, ["quarter"], {"ebit": "actual_py"})
+    p = p.withColumn("actual_py", _prev_year("ebit", ["quarter"]))
     var_ytd = sub("ebit_ytd", "ebit_bud_ytd").cast(MONEY)
     return p.select(
         "year", "quarter", "rev", "rev_bud", "gross", "opex", "ebit", "ebit_bud", "ebit_ytd",
@@ -135,7 +134,7 @@ def pl_statement(cells: DataFrame, dims: Dimensions) -> DataFrame:
     keys = ["pl_line", "account_category", "account_name"]
     names = ["account", "category", "line"]
     st = _levels(cells, keys, [act().alias("actual"), bud().alias("budget")], names)
-    st = _prev_year_join(st, ["level"] + keys, {"actual": "actual_py"})
+    st = st.withColumn("actual_py", _prev_year("actual", ["level"] + keys))
     sign = (dims.account.rollup(*keys).agg(F.max("sign").alias("max_sign"),
                                            F.grouping_id().alias("_gid"))
             .where(F.col("_gid").isin(0, 1, 3)).drop("_gid"))
@@ -221,7 +220,7 @@ def product_margin_report(cells: DataFrame, dims: Dimensions) -> DataFrame:
         act(pred("cm")).alias("cm"), bud(pred("cm")).alias("cm_bud"))
     g = g.withColumns({"cm_rate": rel("cm", "rev"), "cm_rate_bud": rel("cm_bud", "rev_bud"),
                        "cm_share": div("cm", F.sum("cm").over(Window.partitionBy("year")))})
-    g = _prev_year_join(g, ["product_id"], {"cm_rate": "cm_rate_py"})
+    g = g.withColumn("cm_rate_py", _prev_year("cm_rate", ["product_id"]))
     prod = dims.product.select("product_id", "product_name", "margin_class")
     lev = A.margin_class_leverage(cells).select("year", "margin_class", "leverage")
     g = g.join(prod, "product_id", "left").join(lev, ["year", "margin_class"], "left")

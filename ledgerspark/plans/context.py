@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.operators.ingest import clean_lines
 from ledgerspark.operators.mart import Dimensions, dimensions, pl_cells
+from ledgerspark.session import stage
 from ledgerspark.sources.tables import Ledger, read_ledger
 
 
@@ -20,9 +21,14 @@ class PLContext:
 
 
 def pl_context(spark: SparkSession, root: str) -> PLContext:
-    """Read the ledger under ``root`` and build the lazy P&L cells over it."""
+    """Read the ledger under ``root`` and build the P&L cells over it.
+
+    The cells (bounded by master data times calendar months) are staged once
+    in the shared checkpoint folder, so a report that reads them in several
+    branches still scans the journal only once.
+    """
     ledger = read_ledger(spark, root)
     dims = dimensions(ledger)
     clean = clean_lines(ledger.journal)
     return PLContext(ledger=ledger, dims=dims, clean=clean,
-                     cells=pl_cells(ledger, dims, clean))
+                     cells=stage(pl_cells(ledger, dims, clean), "pl-cells"))

@@ -25,7 +25,7 @@ from ledgerspark.operators.mart import (dimensions, fact_rows, pl_cells, pl_view
 from ledgerspark.plans import load as L
 from ledgerspark.plans import mart_store as S
 from ledgerspark.plans.sql_access import query_mart
-from ledgerspark.session import checkpoint_root, work_path
+from ledgerspark.session import checkpoint_root, stage, work_path
 from ledgerspark.sources.schemas import JOURNAL_COLUMNS
 from ledgerspark.sources.tables import read_ledger, read_table, write_csv
 from ledgerspark.streaming.journal_stream import (read_journal_stream, read_totals,
@@ -184,7 +184,7 @@ def pl_as_of_load(spark: SparkSession, root: str,
     ledger = read_ledger(spark, root)
     dims = dimensions(ledger)
     lines = clean_lines(ledger.journal).withColumn("late", F.col("loaded_at") > F.lit(cutoff))
-    cells = pl_cells(ledger, dims, lines, extra_keys=("late",))
+    cells = stage(pl_cells(ledger, dims, lines, extra_keys=("late",)), "as-of-cells")
     ist = F.col("scenario_id") == "Ist"
     per = cells.groupBy("year", "month").agg(
         F.sum(F.when(ist & ~F.col("late"), F.col("signed_amount"))).cast(MONEY).alias("ebit_then"),

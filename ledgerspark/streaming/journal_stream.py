@@ -87,11 +87,15 @@ def run_ledger_stream(spark: SparkSession, lines: DataFrame, ledger: Ledger, dim
 
 
 def read_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The totals written by the newest committed batch."""
+    """The totals written by the newest committed batch.
+
+    The newest batch id and its first attempt are read as single values, so
+    the final read is pruned to that one folder however many batches ran.
+    """
     versions = spark.read.parquet(f"{out_dir}/totals")
-    latest = versions.agg(F.max("batch_id")).scalar()
-    one = versions.where(F.col("batch_id") == latest)
-    first_attempt = one.where(F.col("batch_id") == latest).agg(F.min("attempt")).scalar()
-    return one.where(F.col("attempt") == first_attempt).select(
+    latest = versions.agg(F.max("batch_id")).first()[0]
+    one = versions.where(F.col("batch_id") == F.lit(latest))
+    attempt = one.agg(F.min("attempt")).first()[0]
+    return one.where(F.col("attempt") == F.lit(attempt)).select(
         "scenario_id", F.col("year").cast("short"), F.col("month").cast("short"),
         "account_id", "costcenter_id", "total", F.col("fact_rows").cast("long"))
