@@ -985,3 +985,49 @@ SELECT area, costcenter_id, costcenter_name, cost_owner_id, year, month, opex_yt
 FROM y"""
 
 ORACLES["cost_center_ytd"] = COST_CENTER_YTD_SQL
+
+_LEVEL = ("CASE grouping(pl_line, account_category, account_name) WHEN 0 THEN 'account' "
+          "WHEN 1 THEN 'category' WHEN 3 THEN 'line' END")
+_SETS = ("GROUPING SETS ((pl_line, account_category, account_name), (pl_line, account_category), "
+         "(pl_line))")
+
+PL_STATEMENT_SQL = BASE + f""",
+g AS (SELECT year, pl_line, account_category, account_name, {_LEVEL} AS level,
+             {_act()} AS actual, {_bud()} AS budget
+      FROM pl GROUP BY year, {_SETS}),
+s AS (SELECT pl_line, account_category, account_name, {_LEVEL} AS level, max(sign) AS max_sign
+      FROM dim_account GROUP BY {_SETS}),
+j AS (SELECT g.*, s.max_sign, prev.actual AS actual_py, cat.actual AS cat_actual
+      FROM g
+      LEFT JOIN s ON s.level = g.level AND s.pl_line = g.pl_line
+           AND s.account_category IS NOT DISTINCT FROM g.account_category
+           AND s.account_name IS NOT DISTINCT FROM g.account_name
+      LEFT JOIN g prev ON prev.year = g.year - 1 AND prev.level = g.level
+           AND prev.pl_line = g.pl_line
+           AND prev.account_category IS NOT DISTINCT FROM g.account_category
+           AND prev.account_name IS NOT DISTINCT FROM g.account_name
+      LEFT JOIN g cat ON cat.level = 'category' AND cat.year = g.year
+           AND cat.pl_line = g.pl_line AND cat.account_category = g.account_category),
+v AS (SELECT *, {_guard_sub('actual', 'budget')} AS var,
+             CASE WHEN max_sign = -1 THEN -1 ELSE 1 END AS f FROM j)
+SELECT year, level, pl_line, account_category, account_name, actual, budget,
+       {_m('actual_py')} AS actual_py, {_m('var')} AS var, {_rel('var', 'budget')} AS var_pct,
+       {_m('f * var')} AS var_nat, f * {_rel('var', 'budget')} AS var_pct_nat,
+       CASE WHEN level = 'account' THEN {_div('abs(actual)', 'abs(cat_actual)')} END
+         AS category_share
+FROM v"""
+
+MART_INCREMENTAL_REFRESH_SQL = BASE + """,
+late AS (SELECT DISTINCT year, month FROM pl
+         WHERE loaded_at > TIMESTAMPTZ '2024-07-01 00:00:00+00'),
+counts AS (SELECT year, month,
+                  count(*) FILTER (WHERE loaded_at <= TIMESTAMPTZ '2024-07-01 00:00:00+00')
+                    AS rows_before,
+                  count(*) AS rows_after
+           FROM pl GROUP BY year, month)
+SELECT late.year, late.month, CAST(rows_before AS BIGINT) AS rows_before,
+       CAST(rows_after AS BIGINT) AS rows_after
+FROM late JOIN counts USING (year, month)"""
+
+ORACLES["pl_statement"] = PL_STATEMENT_SQL
+ORACLES["mart_incremental_refresh"] = MART_INCREMENTAL_REFRESH_SQL

@@ -45,6 +45,7 @@ JOBS = {
     "full_load": J.full_load, "apply_margin_floor": J.apply_margin_floor,
     "apply_target_margins": J.apply_target_margins, "run_checks": J.run_checks,
     "kpi_labels": A.kpi_labels, "cost_center_ytd": A.cost_center_ytd,
+    "pl_statement": A.pl_statement, "mart_incremental_refresh": J.mart_incremental_refresh,
 }
 
 
