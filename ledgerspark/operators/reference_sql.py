@@ -1031,3 +1031,20 @@ FROM late JOIN counts USING (year, month)"""
 
 ORACLES["pl_statement"] = PL_STATEMENT_SQL
 ORACLES["mart_incremental_refresh"] = MART_INCREMENTAL_REFRESH_SQL
+
+
+def _over(sql: str, lines_sql: str) -> str:
+    """``sql`` with its clean journal lines replaced by the rows of ``lines_sql``."""
+    assert CLEAN_LINES in sql
+    return sql.replace(CLEAN_LINES, f"\nclean AS ({lines_sql})")
+
+
+# The journal after the margin floor, then after the target margins.
+ADJUSTED_JOURNAL_SQL = _over(APPLY_TARGET_MARGINS_SQL, APPLY_MARGIN_FLOOR_SQL)
+
+LEDGER_ADJUST_AND_VERIFY_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({_over(q, ADJUSTED_JOURNAL_SQL)})"
+    for q in (STRUCTURE_CHECK_SQL, POSITIVE_AMOUNT_CHECK_SQL, MARGIN_CHECK_SQL,
+              CONTROL_TOTAL_RECONCILIATION_SQL))
+
+ORACLES["ledger_adjust_and_verify"] = LEDGER_ADJUST_AND_VERIFY_SQL
