@@ -53,9 +53,7 @@ JOBS = {
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_matches_reference_sql(spark, data_dir, folder, name):
-    root = os.path.join(data_dir, folder) if folder != "odd" else os.path.join(
-        os.path.dirname(data_dir.rstrip("/")) if os.path.basename(data_dir.rstrip("/")) != "testdata"
-        else data_dir, "odd")
+    root = os.path.join(data_dir, folder)
     if not os.path.isdir(root):
         pytest.skip(f"no {folder} tables")
     df = JOBS[name](spark, root)
