@@ -293,3 +293,18 @@ def test_sql_over_the_published_mart_matches_the_p_and_l_view(spark, data_dir):
     pruned = spark.sql("SELECT count(*) FROM t_pl WHERE year = 2023")
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan
+
+
+def test_ingest_rejects_a_schema_mismatch_and_writes_both_tables(spark, data_dir):
+    from ledgerspark.sources.tables import SchemaMismatch
+    bad_root = fresh("bad-schema")
+    journal = read_table(spark, f"{data_dir}/sf0.001", "journal")
+    journal.withColumn("amount", F.col("amount").cast("string")).write.parquet(
+        f"{bad_root}/journal.parquet")
+    with pytest.raises(SchemaMismatch, match="amount"):
+        J.journal_ingest_quarantine(spark, bad_root)
+    out = J.journal_ingest_quarantine(spark, f"{data_dir}/odd")
+    counts = {r.status: r["count"] for r in out.groupBy("status").count().collect()}
+    assert counts["clean"] > 0 and counts["quarantined"] > 0
+    assert counts["clean"] + counts["quarantined"] == read_table(
+        spark, f"{data_dir}/odd", "journal").count()
