@@ -93,7 +93,7 @@ def column_check(tables: dict[str, DataFrame], rules=COLUMN_RULES) -> DataFrame:
         for name, limit in cols:
             c = F.col(name)
             aggs.append(F.count_if(c.isNull()).alias(f"{name}__null"))
-            too_long = F.count_if(F.char_length(c) > limit) if limit is not None else F.lit(0)
+            too_long = F.count_if(~fits(c, limit)) if limit is not None else F.lit(0)
             aggs.append(too_long.cast("long").alias(f"{name}__long"))
         counts = df.agg(*aggs)
         stack = ", ".join(
