@@ -177,3 +177,49 @@ def apply_target_margins(lines: DataFrame, targets: DataFrame) -> DataFrame:
         "fiscal_year", "period", "revenue", "cost",
         (F.lit(Decimal(1)) - F.col("target_margin")).alias("_one_minus"))
     return _rescale_revenue(lines, months, 4)
+
+
+def adjust_revenue(lines: DataFrame, targets: DataFrame,
+                   floor: float | str | Decimal = "0.02") -> DataFrame:
+    """The margin floor, then the target margins, in three passes over the lines.
+
+    Equal to ``apply_target_margins(apply_margin_floor(lines, floor), targets)``
+    but without recomputing the floor for the target months' statistics:
+    only actual credit lines change, so a target month's cost is the
+    original cost, and its revenue is the sum of the floor-adjusted credit
+    amounts, aggregated in one pass.  Passes: month totals, target-month
+    revenue after the floor, and the rewrite of the lines.
+    """
+    fl = Decimal(str(floor))
+    scale = max(0, -fl.as_tuple().exponent)
+    flags = month_flags(lines)
+    below = ((F.col("revenue") - F.col("cost")) < F.col("revenue") * F.lit(fl)) & (
+        F.col("revenue") != 0)
+    floor_months = flags.where(below).select(
+        "fiscal_year", "period", F.col("revenue").alias("_f_rev"), F.col("cost").alias("_f_cost"),
+        (F.lit(Decimal(1)) - F.lit(fl)).alias("_f_om"))
+    t = targets.select("fiscal_year", "period", "target_margin").distinct()
+
+    credit = (F.col("scenario_id") == IST) & (F.col("debit_credit") == "H")
+    floored = F.when(credit & F.col("_f_om").isNotNull(),
+                     _scaled(F.col("amount"), F.col("_f_cost"), F.col("_f_rev"), F.col("_f_om"),
+                             scale)).otherwise(F.col("amount"))
+    with_floor = lines.join(floor_months, ["fiscal_year", "period"], "left")
+    target_rev = (with_floor.join(t.select("fiscal_year", "period"), ["fiscal_year", "period"],
+                                  "left_semi")
+                  .where(credit)
+                  .groupBy("fiscal_year", "period").agg(F.sum(floored).alias("_t_rev")))
+    target_months = (t.join(target_rev, ["fiscal_year", "period"])
+                     .join(flags.select("fiscal_year", "period", F.col("cost").alias("_t_cost")),
+                           ["fiscal_year", "period"])
+                     .where(F.col("_t_rev") != 0)
+                     .select("fiscal_year", "period", "_t_rev", "_t_cost",
+                             (F.lit(Decimal(1)) - F.col("target_margin")).alias("_t_om")))
+    rows = with_floor.withColumn("_floored", floored).join(
+        target_months, ["fiscal_year", "period"], "left")
+    final = F.when(credit & F.col("_t_om").isNotNull(),
+                   _scaled(F.col("_floored"), F.col("_t_cost"), F.col("_t_rev"), F.col("_t_om"), 4)
+                   ).otherwise(F.col("_floored"))
+    out = {c: F.col(c) for c in JOURNAL_COLUMNS}
+    out["amount"] = final.cast(CENTS)
+    return rows.select(*[out[c].alias(c) for c in JOURNAL_COLUMNS])

@@ -266,7 +266,7 @@ def adjust_and_verify(spark: SparkSession, root: str, out_dir: str,
     """
     checkpoint_root(spark)
     targets = read_table(spark, root, "margin_targets")
-    adjusted = P.apply_target_margins(P.apply_margin_floor(_clean(spark, root), floor), targets)
+    adjusted = P.adjust_revenue(_clean(spark, root), targets, floor)
     staged = work_path(spark, "adjusted-journal")
     adjusted.write.parquet(staged)
     adjusted = spark.read.parquet(staged)

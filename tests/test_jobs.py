@@ -308,3 +308,13 @@ def test_ingest_rejects_a_schema_mismatch_and_writes_both_tables(spark, data_dir
     assert counts["clean"] > 0 and counts["quarantined"] > 0
     assert counts["clean"] + counts["quarantined"] == read_table(
         spark, f"{data_dir}/odd", "journal").count()
+
+
+def test_combined_adjustment_equals_floor_then_targets(spark, data_dir):
+    clean = J._clean(spark, f"{data_dir}/sf0.01")
+    targets = read_table(spark, f"{data_dir}/sf0.01", "margin_targets")
+    for floor in ("0.02", "0.072"):
+        chained = P.apply_target_margins(P.apply_margin_floor(clean, floor), targets)
+        combined = P.adjust_revenue(clean, targets, floor)
+        assert combined.exceptAll(chained).count() == 0
+        assert chained.exceptAll(combined).count() == 0
