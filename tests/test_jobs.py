@@ -318,3 +318,23 @@ def test_combined_adjustment_equals_floor_then_targets(spark, data_dir):
         combined = P.adjust_revenue(clean, targets, floor)
         assert combined.exceptAll(chained).count() == 0
         assert chained.exceptAll(combined).count() == 0
+
+
+@pytest.mark.parametrize("job", ["kpi_labels", "pl_statement", "variance_bridge",
+                                 "product_margin_report", "contribution_margin", "cost_mix"])
+def test_reports_plan_reads_no_journal_beyond_the_staged_cells(spark, data_dir, job):
+    from ledgerspark.plans import analytics_jobs as A
+    df = getattr(A, job)(spark, f"{data_dir}/sf0.01")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("journal.parquet") == 0
+    assert "SortMergeJoin" not in plan
+
+
+def test_all_checks_scan_the_journal_once(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    lines = J._clean(spark, root)
+    cube = Q.check_cube(lines)
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("journal.parquet") == 1
+    report = J.run_checks(spark, root)
+    assert report.count() == 4 + 1 + 1 + 4 + 16
