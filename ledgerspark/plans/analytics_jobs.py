@@ -11,9 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.operators import analytics as A
 from ledgerspark.operators import reports as R
-from ledgerspark.operators.dimensions import dim_cost_center, single_cost_owner
 from ledgerspark.plans.context import pl_context
-from ledgerspark.sources.tables import read_table
 
 
 def scenario_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -117,10 +115,6 @@ def product_share(spark: SparkSession, root: str,
     return A.product_share(pl_context(spark, root).cells, products)
 
 
-def single_cost_owner_job(spark: SparkSession, root: str) -> DataFrame:
-    return single_cost_owner(dim_cost_center(read_table(spark, root, "cost_centers")))
-
-
 def data_freshness(spark: SparkSession, root: str) -> DataFrame:
     return A.data_freshness(pl_context(spark, root).cells)
 
