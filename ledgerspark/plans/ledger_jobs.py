@@ -76,15 +76,30 @@ def reference_check_job(spark: SparkSession, root: str) -> DataFrame:
     return reference_check(allocated, dimensions(ledger))
 
 
-def document_volume_approx(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
-    """Lines (exact) and distinct documents (HyperLogLog estimate) per month and scenario.
-
-    The sketch is merged map-side, so a month's documents are never gathered
-    in one place; with ``rsd`` 0.005 the standard error is 0.5%.
+def document_volume_approx(spark: SparkSession, root: str, rsd: float = 0.004,
+                           exact_below: int = 1000) -> DataFrame:
+    """Lines (exact) and distinct documents (estimated) per month and scenario.
+
+    Distinct documents come from a HyperLogLog sketch merged map-side, so a
+    large month's documents are never gathered in one place.  In a small
+    group a single register collision already costs more than 2% (one
+    document in fifty), so groups whose estimate is below ``exact_below`` are
+    counted exactly in a second pass that reads only those groups' document
+    numbers: the list of small groups (bounded by years x periods x
+    scenarios) is broadcast, and their distinct documents are few by
+    definition.  Above the threshold the sketch's error (standard error well
+    0.4% at ``rsd`` 0.004) stays far inside 2%.
     """
-    return (_clean(spark, root).groupBy("fiscal_year", "period", "scenario_id")
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 F.approx_count_distinct("document_no", rsd).cast("double").alias("documents")))
+    keys = ["fiscal_year", "period", "scenario_id"]
+    clean = _clean(spark, root)
+    est = stage(clean.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.approx_count_distinct("document_no", rsd).alias("_est")), "document-volume")
+    small = est.where(F.col("_est") < exact_below).select(*keys)
+    exact = (clean.join(F.broadcast(small), keys, "left_semi")
+             .groupBy(*keys).agg(F.countDistinct("document_no").alias("_exact")))
+    return est.join(exact, keys, "left").select(
+        *keys, "lines", F.coalesce("_exact", "_est").cast("double").alias("documents"))
 
 
 def structure_check(spark: SparkSession, root: str) -> DataFrame:

@@ -168,8 +168,9 @@ def test_extracts_round_trip_through_csv(spark):
     assert sorted(tuple(r) for r in back) == sorted(rows)
 
 
-def test_document_estimate_within_two_percent(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_document_estimate_within_two_percent(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
     est = J.document_volume_approx(spark, root)
     exact = (J._clean(spark, root).groupBy("fiscal_year", "period", "scenario_id")
              .agg(F.countDistinct("document_no").alias("exact"), F.count(F.lit(1)).alias("n")))
