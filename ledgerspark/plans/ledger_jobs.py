@@ -87,7 +87,7 @@ def document_volume_approx(spark: SparkSession, root: str, rsd: float = 0.004,
     counted exactly in a second pass that reads only those groups' document
     numbers: the list of small groups (bounded by years x periods x
     scenarios) is broadcast, and their distinct documents are few by
-    definition.  Above the threshold the sketch's error (standard error well
+    definition.  Above the threshold the sketch's error (standard error about
     0.4% at ``rsd`` 0.004) stays far inside 2%.
     """
     keys = ["fiscal_year", "period", "scenario_id"]
