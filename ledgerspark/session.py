@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_OWN_PATHS: set[str] = set()
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "ledgerspark") -> SparkSession:
@@ -46,7 +48,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
-    if not sc.master.startswith("local"):
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
         raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     local = tempfile.mkdtemp(prefix="ledgerspark-ckpt-")
     sc.setCheckpointDir(local)
@@ -56,7 +58,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/{name}-{uuid.uuid4().hex}"
+    path = f"{root}/{name}-{uuid.uuid4().hex}"
+    _OWN_PATHS.add(path)
+    return path
+
+
+def discard(spark: SparkSession, *paths: str) -> None:
+    """Remove intermediate tables that this process made under ``work_path`` and needs no more."""
+    for path in _OWN_PATHS.intersection(paths):
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+        _OWN_PATHS.discard(path)
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
