@@ -126,7 +126,7 @@ def mark_revisits(records: DataFrame, order: Column, least_bytes: int = 0) -> Da
 def write_warc(records: DataFrame, path: str) -> None:
     """Write ``records`` (of :func:`parse_arc`, with ``refers_to``) as gzipped WARC files, one for each task.
 
-    A revisit has the HTTP headers of its response and no payload.
+    A revisit has the HTTP headers of its response and no payload, whose length an extra field states.
     """
     revisit = F.col("refers_to").isNotNull()
     block = F.concat(F.col("headers"), F.when(revisit, F.lit(b"")).otherwise(F.col("payload")))
@@ -140,6 +140,7 @@ def write_warc(records: DataFrame, path: str) -> None:
         line("WARC-IP-Address", F.col("ip")),
         line("WARC-Refers-To", F.concat(F.lit("<"), "refers_to", F.lit(">"))),
         line("WARC-Profile", F.when(revisit, PROFILE)),
+        line("X-Payload-Length", F.when(revisit, F.col("payload_bytes").cast("string"))),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "payload_digest")),
         line("Content-Type", F.when(F.length("headers") > 0, "application/http; msgtype=response").otherwise(F.col("mime"))),
         line("Content-Length", F.length(block).cast("string")),
@@ -150,7 +151,7 @@ def write_warc(records: DataFrame, path: str) -> None:
 
 
 def warc_records(name: str, content: bytes) -> Iterator[tuple]:
-    """The records of one WARC file; a revisit's payload size is what its HTTP headers declare."""
+    """The records of one WARC file; a revisit's payload size is what its own or its HTTP headers declare."""
     archive = opened(content)
     while line := archive.readline():
         if not line.strip():
@@ -167,7 +168,7 @@ def warc_records(name: str, content: bytes) -> Iterator[tuple]:
         if head["warc-type"] == "revisit":
             sha1 = stated
             lengths = [x.partition(b":")[2] for x in headers.split(b"\r\n") if x.lower().startswith(b"content-length:")]
-            size = int(lengths[0]) if lengths else 0
+            size = int(head.get("x-payload-length") or (lengths[0] if lengths else 0))
         elif stated and stated != sha1:
             raise ValueError(f"{name}: the payload of {head['warc-record-id']} doesn't match its digest")
         yield head["warc-record-id"].strip("<>"), head["warc-type"], head.get("warc-target-uri"), head.get("warc-date"), refers_to, headers, payload, size, sha1
