@@ -348,7 +348,7 @@ def without_shared_passages(docs: DataFrame, unit: str, window: int, gram: int,
     ``shards`` bounds what one task holds; by default it follows the session's number of
     shuffle partitions, which is set for the size of the data.
     """
-    shards = (shards or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))) | 1
+    shards = (shards or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))) | 1
     search = Search(unit, window, gram, shards)
     docs = docs.drop("n_units", "kept", "spans").withColumn("doc_id", F.col("doc_id").cast("long"))
     parts = docs.withColumn(PART, part_column(shards)).groupBy(PART)

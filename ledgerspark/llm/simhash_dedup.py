@@ -102,7 +102,7 @@ def links(prints: DataFrame, bits: int = MAX_BITS) -> DataFrame:
     """Links (a, b) that join all fingerprints within ``bits`` bits of each other, as stars rather than all pairs."""
     if bits > MAX_BITS:
         raise ValueError(f"the anchors guarantee {MAX_BITS} bits at most")
-    shards = 4 * int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
