@@ -88,39 +88,49 @@ def in_batches(rows: Iterator[tuple], schema: pa.Schema, size_at: int) -> Iterat
         yield pa.RecordBatch.from_pylist([dict(zip(schema.names, x, strict=True)) for x in held], schema)
 
 
-def read_files(archives: DataFrame, parse, schema: str) -> DataFrame:
-    """Rows of ``parse`` over ``archives`` (path and content, as the ``binaryFile`` source gives them)."""
+def read_files(archives: DataFrame, parse, schema: str, payloads: bool) -> DataFrame:
+    """Rows of ``parse`` over ``archives`` (path and content, as the ``binaryFile`` source gives them).
+
+    Without ``payloads`` that column is null, which spares sending it to Spark.
+    """
     names = [x.split()[0] for x in schema.split(",")]
     kinds = [{"binary": pa.binary(), "long": pa.int64()}.get(x.split()[1], pa.string()) for x in schema.split(",")]
-    arrow = pa.schema(list(zip(names, kinds, strict=True)))
+    arrow, payload = pa.schema(list(zip(names, kinds, strict=True))), names.index("payload")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch.column("path"), batch.column("content"), strict=True):
-                yield from in_batches(parse(path.as_py(), content.as_py()), arrow, names.index("payload_bytes"))
+                rows = parse(path.as_py(), content.as_py())
+                if not payloads:
+                    rows = ((*x[:payload], None, *x[payload + 1 :]) for x in rows)
+                yield from in_batches(rows, arrow, names.index("payload_bytes"))
 
     return archives.select("path", "content").mapInArrow(run, schema)
 
 
-def parse_arc(archives: DataFrame) -> DataFrame:
+def parse_arc(archives: DataFrame, payloads: bool = True) -> DataFrame:
     """Records of ARC files (path and content, gzipped or not), with identifiers, times and digests as WARC has them.
 
     A damaged file raises an error that names it.  Null contents have no records.
     """
-    found = read_files(archives.filter("content IS NOT NULL"), arc_records, RECORDS.replace("timestamp", "string"))
+    found = read_files(archives.filter("content IS NOT NULL"), arc_records, RECORDS.replace("timestamp", "string"), payloads)
     return found.withColumn("date", F.try_to_timestamp(F.rpad("date", 14, "0"), F.lit("yyyyMMddHHmmss")))
 
 
-def mark_revisits(records: DataFrame, order: Column, least_bytes: int = 0) -> DataFrame:
-    """Add ``refers_to``: the record_id of the first record, by ``order``, with the same payload, or null for that one.
+def first_records(records: DataFrame, order: Column, least_bytes: int = 0) -> DataFrame:
+    """For each payload that several records have: its digest, and the record_id of the first of them by ``order``.
 
     Payloads under ``least_bytes`` stand for themselves.
     """
     large = records.filter(F.col("payload_bytes") >= least_bytes)
     firsts = large.groupBy("payload_digest").agg(F.count("*").alias("copies"), F.min_by("record_id", F.struct(order, "record_id")).alias("first_id"))
-    joined = records.join(firsts.filter("copies > 1").drop("copies"), "payload_digest", "left")
-    again = (F.col("payload_bytes") >= least_bytes) & (F.col("first_id") != F.col("record_id"))
-    return joined.withColumn("refers_to", F.when(again, F.col("first_id"))).drop("first_id")
+    return firsts.filter("copies > 1").drop("copies")
+
+
+def mark_revisits(records: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Add ``refers_to``: the first record with the same payload, or null for that one and for single payloads."""
+    joined = records.join(firsts, "payload_digest", "left")
+    return joined.withColumn("refers_to", F.when(F.col("first_id") != F.col("record_id"), F.col("first_id"))).drop("first_id")
 
 
 def write_warc(records: DataFrame, path: str) -> None:
@@ -174,12 +184,12 @@ def warc_records(name: str, content: bytes) -> Iterator[tuple]:
         yield head["warc-record-id"].strip("<>"), head["warc-type"], head.get("warc-target-uri"), head.get("warc-date"), refers_to, headers, payload, size, sha1
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """Records of the WARC files in a folder; payloads are checked against their digests."""
-    return read_files(spark.read.format("binaryFile").load(path), warc_records, WARC_RECORDS)
+    return read_files(spark.read.format("binaryFile").load(path), warc_records, WARC_RECORDS, payloads)
 
 
-def convert_arc(archives: DataFrame, path: str, order: Column, least_bytes: int = 0) -> DataFrame:
-    """Convert ARC files to WARC files in the folder ``path``, and return their records as read back."""
-    write_warc(mark_revisits(parse_arc(archives), order, least_bytes), path)
-    return read_warc(archives.sparkSession, path)
+def convert_arc(archives: DataFrame, path: str, order: Column, least_bytes: int = 0) -> None:
+    """Convert ARC files to WARC files in the folder ``path``; of equal payloads, the first by ``order`` is kept."""
+    firsts = first_records(parse_arc(archives, payloads=False), order, least_bytes)
+    write_warc(mark_revisits(parse_arc(archives), firsts), path)

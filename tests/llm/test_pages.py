@@ -46,7 +46,8 @@ def test_archives_round_trip(spark, tmp_path):
     blocks = [(f"http://example.org/{i} b", http % len(b) + b) for i, b in enumerate(bodies)] + [("dns:example.org", b"same")]
     files = [("one", arc(1, blocks[:3])), ("two", gzip.compress(arc(2, blocks[3:]))), ("none", None), ("bare", arc(1, []))]
     archives = spark.createDataFrame(files, "path string, content binary").repartition(2)
-    rows = {r["url"]: r for r in convert_arc(archives, f"{tmp_path}/warc", F.struct(F.col("url") == "dns:example.org", "url")).collect()}
+    convert_arc(archives, f"{tmp_path}/warc", F.struct(F.col("url") == "dns:example.org", "url"))
+    rows = {r["url"]: r for r in read_warc(spark, f"{tmp_path}/warc").collect()}
     assert len(rows) == len(blocks)
     for (url, _), body in zip(blocks, [*bodies, b"same"], strict=True):
         r = rows[url]
@@ -54,7 +55,7 @@ def test_archives_round_trip(spark, tmp_path):
         again = url in (blocks[4][0], "dns:example.org")
         assert r["record_type"] == ("revisit" if again else "response") and bytes(r["payload"]) == (b"" if again else body)
         assert r["refers_to"] == (rows[blocks[2][0]]["record_id"] if again else None)
-    assert read_warc(spark, f"{tmp_path}/warc").select("record_id").distinct().count() == len(blocks)
+    assert read_warc(spark, f"{tmp_path}/warc", payloads=False).filter("payload IS NULL").select("record_id").distinct().count() == len(blocks)
 
 
 def test_a_cut_archive_is_an_error(spark):
