@@ -9,6 +9,8 @@ their base, which is why rising costs show as negative cost growth.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -268,13 +270,19 @@ def cost_mix(cells: DataFrame, dims: Dimensions) -> DataFrame:
 # ---------------------------------------------------------------- outliers
 
 
-def account_outliers(cells: DataFrame, dims: Dimensions, tol: float = 0.025) -> DataFrame:
+def beyond(variance: str, budget: str, tol: str) -> F.Column:
+    """True if a variance is strictly more than the share ``tol`` of its budget, in exact decimals."""
+    share = F.abs(F.col(budget).cast("decimal(28,6)")) * F.lit(Decimal(tol).quantize(Decimal("0.0001")))
+    return (F.col(budget) != 0) & (F.abs(variance) > share)
+
+
+def account_outliers(cells: DataFrame, dims: Dimensions, tol: str = "0.025") -> DataFrame:
     """Per month: account names whose YTD variance is strictly beyond ``tol``."""
     by = ["account_name"]
     g = with_ytd(dense_monthly(cells, dims, by, ("all",)), by, ["actual", "budget"])
-    pct = rel(sub("actual_ytd", "budget_ytd"), "budget_ytd")
+    g = g.withColumn("var_ytd", sub("actual_ytd", "budget_ytd"))
     counts = g.groupBy("year", "month").agg(
-        F.count_if(F.abs(pct) > F.lit(tol)).cast("long").alias("accounts_outside"))
+        F.count_if(beyond("var_ytd", "budget_ytd", tol)).cast("long").alias("accounts_outside"))
     total = dims.account.agg(F.countDistinct("account_name").cast("long")).scalar()
     months = densify(counts, [], dims.start, dims.end)
     return months.select(
@@ -282,15 +290,14 @@ def account_outliers(cells: DataFrame, dims: Dimensions, tol: float = 0.025) ->
         .alias("accounts_outside"), total.alias("accounts_total"))
 
 
-def area_month_outliers(cells: DataFrame, tol: float = 0.05) -> DataFrame:
+def area_month_outliers(cells: DataFrame, tol: str = "0.05") -> DataFrame:
     """Per year: area-months whose OpEx variance is strictly beyond ``tol``."""
     is_opex = pred("opex")
     g = cells.groupBy("area", "year", "month").agg(act(is_opex).alias("opex"),
                                                    bud(is_opex).alias("opex_bud"))
-    var = guard("opex", sub("opex", "opex_bud"))
-    pct = rel(var, "opex_bud")
+    g = g.withColumn("var", guard("opex", sub("opex", "opex_bud")))
     return g.groupBy("year").agg(
-        F.count_if(F.abs(pct) > F.lit(tol)).cast("long").alias("area_months_outside"),
+        F.count_if(beyond("var", "opex_bud", tol)).cast("long").alias("area_months_outside"),
         F.count("opex").cast("long").alias("area_months_total"),
         F.countDistinct("area").cast("long").alias("n_areas"),
         F.countDistinct("month").cast("long").alias("n_months"))

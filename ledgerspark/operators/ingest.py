@@ -112,17 +112,8 @@ def column_check(tables: dict[str, DataFrame], rules=COLUMN_RULES) -> DataFrame:
 def duplicate_deliveries(journal: DataFrame) -> DataFrame:
     """Rows delivered more than once, identical in every column, with their count.
 
-    Two passes keep the shuffle small: first only a 64-bit hash of each row is
-    shuffled and counted (combined map-side, so even a row repeated a million
-    times costs one counter per task); then only rows whose hash occurs twice
-    or more are grouped exactly on all columns, nulls counting as equal.  Hash
-    collisions can only add candidates, never lose a repeated row.
+    One grouping over all columns, combined on the map side: a row that is repeated a
+    million times costs one counter per task.  Nulls count as equal.
     """
-    h = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in JOURNAL_COLUMNS])
-    hashed = journal.withColumn("_row_hash", h)
-    repeated = (hashed.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") >= 2).select("_row_hash"))
-    candidates = hashed.join(repeated, "_row_hash", "left_semi")
-    return (candidates.groupBy(*JOURNAL_COLUMNS)
-            .agg(F.count(F.lit(1)).alias("copies"))
+    return (journal.groupBy(*JOURNAL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))

@@ -101,16 +101,15 @@ def conform(allocated: DataFrame, dims: Dimensions) -> DataFrame:
             }))
 
 
-def assign_sequence(df: DataFrame, order_by: list[str], key: str, offset: int = 0) -> DataFrame:
+def assign_sequence(df: DataFrame, order_by: list[str], key: str, offset: int = 0,
+                    path: str | None = None) -> DataFrame:
     """Add a gap-free key ``offset + 1 ...`` in the order of ``order_by``.
 
-    The input is written once to the shared checkpoint folder, because the
-    range partitioner samples its whole input before sorting and would
-    otherwise compute the upstream plan (the journal scan) twice.  Spark then
-    range-partitions and sorts the rows (a random last sort key lets even a
+    Spark range-partitions and sorts the rows (a random last sort key lets even a
     long run of equal keys split over tasks).  In the same pass each
     row records its range partition and its position inside it, and the rows
-    are written as a Parquet table under the shared checkpoint folder, which
+    are written as a Parquet table at ``path`` (by default a new one under the
+    shared checkpoint folder; the caller may discard it once the result is written), which
     cuts the lineage: a lost executor re-reads the table instead of re-sorting
     differently.  Then each partition's row count is taken, a running sum over
     those counts (one row per partition) gives each partition's first key,
@@ -120,10 +119,8 @@ def assign_sequence(df: DataFrame, order_by: list[str], key: str, offset: int =
     from ledgerspark.session import work_path
 
     spark = df.sparkSession
-    staged = work_path(spark, "sequence-input")
-    path = work_path(spark, "sequence")
-    df.write.parquet(staged)
-    ordered = spark.read.parquet(staged).orderBy(
+    path = path or work_path(spark, "sequence")
+    ordered = df.orderBy(
         *[F.col(c).asc_nulls_first() for c in order_by], F.rand(17))
     ordered.withColumn("_mid", F.monotonically_increasing_id()).write.parquet(path)
     numbered = spark.read.parquet(path).withColumns({
@@ -173,7 +170,8 @@ def conform_keys(allocated: DataFrame, dims: Dimensions) -> DataFrame:
 
 
 def fact_rows(ledger: Ledger, dims: Dimensions, lines: DataFrame | None = None,
-              key_offset: int = 0, overhead: str = OVERHEAD_PRODUCT) -> DataFrame:
+              key_offset: int = 0, overhead: str = OVERHEAD_PRODUCT,
+              path: str | None = None) -> DataFrame:
     """Allocated, conforming rows with surrogate keys and the gap-free journal key.
 
     Only the columns the fact needs are carried into the sort.
@@ -183,7 +181,8 @@ def fact_rows(ledger: Ledger, dims: Dimensions, lines: DataFrame | None = None,
     narrow = lines.select("document_no", "posting_date", "account_id", "costcenter_id",
                           "amount", "scenario_id")
     allocated = allocate(narrow, ledger.allocation_rules, overhead)
-    return assign_sequence(conform_keys(allocated, dims), FACT_ORDER, "journal_key", key_offset)
+    return assign_sequence(conform_keys(allocated, dims), FACT_ORDER, "journal_key", key_offset,
+                           path)
 
 
 def fact_table(rows: DataFrame) -> DataFrame:

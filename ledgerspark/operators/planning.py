@@ -170,10 +170,13 @@ def apply_margin_floor(lines: DataFrame, floor: float | str | Decimal = "0.02")
 
 
 def apply_target_margins(lines: DataFrame, targets: DataFrame) -> DataFrame:
-    """Scale actual revenue lines of the listed months to hit their target margin."""
+    """Scale actual revenue lines of the listed months to hit their target margin.
+
+    A month without costs can't hit a target by its revenue and stays as it is.
+    """
     t = targets.select("fiscal_year", "period", "target_margin").distinct()
     m = month_flags(lines).join(t, ["fiscal_year", "period"])
-    months = m.where(F.col("revenue") != 0).select(
+    months = m.where((F.col("revenue") != 0) & F.col("cost").isNotNull()).select(
         "fiscal_year", "period", "revenue", "cost",
         (F.lit(Decimal(1)) - F.col("target_margin")).alias("_one_minus"))
     return _rescale_revenue(lines, months, 4)
@@ -212,7 +215,7 @@ def adjust_revenue(lines: DataFrame, targets: DataFrame,
     target_months = (t.join(target_rev, ["fiscal_year", "period"])
                      .join(flags.select("fiscal_year", "period", F.col("cost").alias("_t_cost")),
                            ["fiscal_year", "period"])
-                     .where(F.col("_t_rev") != 0)
+                     .where((F.col("_t_rev") != 0) & F.col("_t_cost").isNotNull())
                      .select("fiscal_year", "period", "_t_rev", "_t_cost",
                              (F.lit(Decimal(1)) - F.col("target_margin")).alias("_t_om")))
     rows = with_floor.withColumn("_floored", floored).join(

@@ -17,10 +17,6 @@ from ledgerspark.session import stage
 
 CHECK_SCHEMA = "check string, actual double, expected double, tolerance double, passed boolean"
 
-# Published figures of the source system's sample ledger, used as default
-# expectations of the structure check: rows, accounts, cost centres, dates.
-EXPECTED_STRUCTURE = {"rows": 4824, "accounts": 21, "cost_centers": 14, "dates": 36}
-
 
 class ChecksFailed(RuntimeError):
     """One or more data checks failed; ``failed`` names all of them."""
@@ -58,6 +54,13 @@ def check_cube(lines: DataFrame) -> DataFrame:
         F.grouping("posting_date").alias("g_date"))
 
 
+def flag_totals(lines: DataFrame) -> DataFrame:
+    """The check cube's totals per debit/credit flag alone, for checks that need no others."""
+    return lines.groupBy("scenario_id", "fiscal_year", "period", "debit_credit").agg(
+        F.sum("amount").alias("amount"), F.count_if(F.col("amount") <= 0).alias("nonpositive"),
+        F.lit(0).alias("g_flags"))
+
+
 def _flags(cube: DataFrame) -> DataFrame:
     return cube.where(F.col("g_flags") == 0)
 
@@ -129,42 +132,41 @@ def _control(cube: DataFrame, control: DataFrame, tolerance: str) -> DataFrame:
         F.coalesce(F.abs(actual - F.col("expected")) <= tol, F.lit(False)).alias("passed")))
 
 
-def structure_check(lines: DataFrame, rows: int = EXPECTED_STRUCTURE["rows"],
-                    accounts: int = EXPECTED_STRUCTURE["accounts"],
-                    cost_centers: int = EXPECTED_STRUCTURE["cost_centers"],
-                    dates: int = EXPECTED_STRUCTURE["dates"]) -> DataFrame:
+def structure_check(lines: DataFrame, rows: int, accounts: int, cost_centers: int,
+                    dates: int) -> DataFrame:
     """Row count and distinct accounts, cost centres and dates against expectations."""
     return _structure(check_cube(lines), rows, accounts, cost_centers, dates)
 
 
 def positive_amount_check(lines: DataFrame) -> DataFrame:
     """Lines with an amount of zero or below (direction belongs in the flag)."""
-    return _positive(check_cube(lines))
+    return _positive(flag_totals(lines))
 
 
 def margin_check(lines: DataFrame, targets: DataFrame, floor: float = 0.02,
                  tolerance: float = 0.00001) -> DataFrame:
     """No actual month below the floor; each target month within tolerance of its target."""
-    return _margin(stage(check_cube(lines), "check-cube"), targets, floor, tolerance)
+    return _margin(stage(flag_totals(lines), "flag-totals"), targets, floor, tolerance)
 
 
 def control_total_reconciliation(lines: DataFrame, control: DataFrame,
                                  tolerance: str = "0.005") -> DataFrame:
     """Revenue and EBIT per scenario and year against the source system's totals."""
-    return _control(check_cube(lines), control, tolerance)
+    return _control(flag_totals(lines), control, tolerance)
 
 
 def run_checks(lines: DataFrame, targets: DataFrame, control: DataFrame,
-               structure: dict | None = None, floor: float = 0.02) -> DataFrame:
+               structure: dict, floor: float = 0.02) -> DataFrame:
     """Every journal check in one report, passed or not, from one pass over the lines.
 
+    ``structure`` has the expected numbers of rows, accounts, cost_centers and dates.
+
     The check cube is staged once in the shared checkpoint folder; every
     check then reads that small table.
     """
     cube = stage(check_cube(lines), "check-cube")
-    st = {**EXPECTED_STRUCTURE, **(structure or {})}
-    parts = [_structure(cube, st["rows"], st["accounts"], st["cost_centers"], st["dates"]),
-             _positive(cube), _margin(cube, targets, floor, 0.00001),
+    parts = [_structure(cube, **structure), _positive(cube),
+             _margin(cube, targets, floor, 0.00001),
              _control(cube, control, "0.005")]
     return reduce(DataFrame.unionByName, parts)
 

@@ -88,12 +88,12 @@ def cost_mix(spark: SparkSession, root: str) -> DataFrame:
     return A.cost_mix(c.cells, c.dims)
 
 
-def account_outliers(spark: SparkSession, root: str, tol: float = 0.025) -> DataFrame:
+def account_outliers(spark: SparkSession, root: str, tol: str = "0.025") -> DataFrame:
     c = pl_context(spark, root)
     return A.account_outliers(c.cells, c.dims, tol)
 
 
-def area_month_outliers(spark: SparkSession, root: str, tol: float = 0.05) -> DataFrame:
+def area_month_outliers(spark: SparkSession, root: str, tol: str = "0.05") -> DataFrame:
     return A.area_month_outliers(pl_context(spark, root).cells, tol)
 
 

@@ -24,8 +24,9 @@ from ledgerspark.operators.mart import (dimensions, fact_rows, pl_cells, pl_view
                                         reference_check)
 from ledgerspark.plans import load as L
 from ledgerspark.plans import mart_store as S
+from ledgerspark.plans.mart_reports import area_lines
 from ledgerspark.plans.sql_access import query_mart
-from ledgerspark.session import checkpoint_root, stage, work_path
+from ledgerspark.session import discard, stage, work_path
 from ledgerspark.sources.schemas import JOURNAL_COLUMNS
 from ledgerspark.sources.tables import read_ledger, read_table, write_csv
 from ledgerspark.streaming.journal_stream import (read_journal_stream, read_totals,
@@ -34,6 +35,8 @@ from ledgerspark.streaming.journal_stream import (read_journal_stream, read_tota
 UTC = dt.timezone.utc
 # Default point in time for the late-posting jobs.
 DEFAULT_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=UTC)
+# Size of the source system's published sample ledger.
+SOURCE_FIGURES = {"rows": 4824, "accounts": 21, "cost_centers": 14, "dates": 36}
 
 
 def _clean(spark: SparkSession, root: str) -> DataFrame:
@@ -76,34 +79,21 @@ def reference_check_job(spark: SparkSession, root: str) -> DataFrame:
     return reference_check(allocated, dimensions(ledger))
 
 
-def document_volume_approx(spark: SparkSession, root: str, rsd: float = 0.004,
-                           exact_below: int = 1000) -> DataFrame:
-    """Lines (exact) and distinct documents (estimated) per month and scenario.
+def document_volume_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Lines and distinct documents per month and scenario, both exact, from one scan.
 
-    Distinct documents come from a HyperLogLog sketch merged map-side, so a
-    large month's documents are never gathered in one place.  In a small
-    group a single register collision already costs more than 2% (one
-    document in fifty), so groups whose estimate is below ``exact_below`` are
-    counted exactly in a second pass that reads only those groups' document
-    numbers: the list of small groups (bounded by years x periods x
-    scenarios) is broadcast, and their distinct documents are few by
-    definition.  Above the threshold the sketch's error (standard error about
-    0.4% at ``rsd`` 0.004) stays far inside 2%.
+    Lines are counted per document first, which spreads a large month over all tasks by
+    document number; the second grouping only adds up those counts.
     """
     keys = ["fiscal_year", "period", "scenario_id"]
-    clean = _clean(spark, root)
-    est = stage(clean.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("document_no", rsd).alias("_est")), "document-volume")
-    small = est.where(F.col("_est") < exact_below).select(*keys)
-    exact = (clean.join(F.broadcast(small), keys, "left_semi")
-             .groupBy(*keys).agg(F.countDistinct("document_no").alias("_exact")))
-    return est.join(exact, keys, "left").select(
-        *keys, "lines", F.coalesce("_exact", "_est").cast("double").alias("documents"))
+    documents = _clean(spark, root).groupBy(*keys, "document_no").agg(
+        F.count(F.lit(1)).alias("lines"))
+    return documents.groupBy(*keys).agg(
+        F.sum("lines").alias("lines"), F.count(F.lit(1)).cast("double").alias("documents"))
 
 
-def structure_check(spark: SparkSession, root: str) -> DataFrame:
-    return Q.structure_check(_clean(spark, root))
+def structure_check(spark: SparkSession, root: str, expected: dict = SOURCE_FIGURES) -> DataFrame:
+    return Q.structure_check(_clean(spark, root), **expected)
 
 
 def positive_amount_check(spark: SparkSession, root: str) -> DataFrame:
@@ -119,16 +109,25 @@ def control_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
                                           read_table(spark, root, "control_totals"))
 
 
-def run_checks(spark: SparkSession, root: str, raise_on_failure: bool = False) -> DataFrame:
-    """Every journal check; with ``raise_on_failure`` the job then fails naming all failures."""
-    report = Q.run_checks(_clean(spark, root), read_table(spark, root, "margin_targets"),
-                          read_table(spark, root, "control_totals")).cache()
-    report.count()
-    if raise_on_failure:
+def run_checks(spark: SparkSession, root: str, fail: bool = True,
+               expected: dict = SOURCE_FIGURES) -> DataFrame:
+    """Write the report of every journal check, then fail once, naming all failed checks.
+
+    Without ``fail``, or if all checks passed, the report is returned.
+    """
+    report = stage(Q.run_checks(_clean(spark, root), read_table(spark, root, "margin_targets"),
+                                read_table(spark, root, "control_totals"), expected),
+                   "check-report")
+    if fail:
         Q.verify(report)
     return report
 
 
+def check_report(spark: SparkSession, root: str) -> DataFrame:
+    """The report of every journal check, whether they passed or not."""
+    return run_checks(spark, root, fail=False)
+
+
 # ---------------------------------------------------------------- mart
 
 
@@ -166,6 +165,14 @@ def pl_view_job(spark: SparkSession, root: str) -> DataFrame:
     return pl_view(fact_rows(ledger, dims), dims)
 
 
+def mart_pl_from_published_fact(spark: SparkSession, root: str,
+                                years: tuple[int, ...] = (2021, 2022, 2023, 2024)) -> DataFrame:
+    """Load and publish the mart, then report P&L lines per area and month from it alone."""
+    mart = work_path(spark, "mart")
+    L.full_load(spark, read_ledger(spark, root), mart)
+    return area_lines(spark, mart, years)
+
+
 def mart_sql_access(spark: SparkSession, root: str) -> DataFrame:
     """Load and publish the mart, expose it to SQL, and answer an analyst query.
 
@@ -217,12 +224,13 @@ def pl_as_of_load(spark: SparkSession, root: str,
 
 
 def journal_stream_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the journal file, keep monthly totals current, return the final totals."""
+    """Stream the journal's files, keep monthly totals current, return the final totals."""
     ledger = read_ledger(spark, root)
     dims = dimensions(ledger)
     out = work_path(spark, "stream-out")
     ckpt = work_path(spark, "stream-ckpt")
-    lines = read_journal_stream(spark, root.rstrip("/"), glob="journal.parquet")
+    # The pattern matches a single file as well as a folder of part files.
+    lines = read_journal_stream(spark, f"{root.rstrip('/')}/journal.parquet*")
     totals_q, bad_q = run_ledger_stream(spark, lines, ledger, dims, out, ckpt)
     totals_q.awaitTermination()
     bad_q.awaitTermination()
@@ -269,35 +277,36 @@ def monthly_margins(spark: SparkSession, root: str) -> DataFrame:
     return P.monthly_margins(_clean(spark, root))
 
 
-def adjust_and_verify(spark: SparkSession, root: str, out_dir: str,
-                      floor: str = "0.02", raise_on_failure: bool = True,
-                      structure: dict | None = None) -> DataFrame:
-    """Adjust actual revenue, check the result, and write the extracts only if all pass.
+def adjust_and_verify(spark: SparkSession, root: str, out_dir: str, floor: str = "0.02",
+                      fail: bool = True, expected: dict = SOURCE_FIGURES) -> DataFrame:
+    """Adjust actual revenue, check the result, and publish the extracts only if all pass.
 
-    The adjusted journal is staged once in the shared checkpoint folder, so
-    the checks and the extract read the same lines.  On a failed check
-    nothing is written and earlier extracts stay; with ``raise_on_failure``
-    the job then fails naming every failed check.
+    The adjusted journal is staged once in the shared checkpoint folder, so the checks and
+    the extract read the same lines.  The four extracts go into a new run folder of
+    ``out_dir``, which is published last: readers (``mart_store.current_run``) never see a
+    part of them, and the job can run again and again.  On a failed check nothing is
+    written; with ``fail`` the job then fails naming every failed check.
     """
-    checkpoint_root(spark)
     targets = read_table(spark, root, "margin_targets")
-    adjusted = P.adjust_revenue(_clean(spark, root), targets, floor)
     staged = work_path(spark, "adjusted-journal")
-    adjusted.write.parquet(staged)
+    P.adjust_revenue(_clean(spark, root), targets, floor).write.parquet(staged)
     adjusted = spark.read.parquet(staged)
-    report = Q.run_checks(adjusted, targets, read_table(spark, root, "control_totals"),
-                          structure).cache()
+    report = stage(Q.run_checks(adjusted, targets, read_table(spark, root, "control_totals"),
+                                expected), "check-report")
     failed = Q.failed_checks(report)
     if not failed:
+        run_id = S.new_run_id()
+        run_dir = S.run_path(out_dir, run_id)
         for name in ("accounts", "cost_centers", "products"):
-            write_csv(read_table(spark, root, name), f"{out_dir}/{name}")
-        write_csv(adjusted, f"{out_dir}/journal")
-    elif raise_on_failure:
+            write_csv(read_table(spark, root, name), f"{run_dir}/{name}")
+        write_csv(adjusted, f"{run_dir}/journal")
+        S.publish(spark, out_dir, run_id, "extracts")
+    discard(spark, staged)
+    if failed and fail:
         raise Q.ChecksFailed(failed)
     return report
 
 
 def ledger_adjust_and_verify(spark: SparkSession, root: str) -> DataFrame:
     """The adjustment and checks report; extracts land in a fresh work folder if all pass."""
-    return adjust_and_verify(spark, root, work_path(spark, "extracts"), raise_on_failure=False)
-
+    return adjust_and_verify(spark, root, work_path(spark, "extracts"), fail=False)

@@ -16,27 +16,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import dimensions as D
-from ledgerspark.operators.ingest import annotate, clean_lines
-from ledgerspark.operators.mart import Dimensions, conform, dimensions, fact_rows, fact_table
-from ledgerspark.operators.allocation import allocate
+from ledgerspark.operators.ingest import annotate, clean_lines, quarantined_lines
+from ledgerspark.operators.mart import Dimensions, dimensions, fact_rows, fact_table, pl_cells
 from ledgerspark.operators.quality import ChecksFailed, uniqueness_check
 from ledgerspark.plans import mart_store as S
-from ledgerspark.sources.tables import Ledger
+from ledgerspark.session import discard, work_path
+from ledgerspark.sources.tables import Ledger, check_files
 
 
-def _write_dimensions(spark: SparkSession, dims: Dimensions, run_dir: str) -> None:
-    tables = {
+RULES = "_allocation_rules"
+QUARANTINE = "_quarantine"
+
+
+class MasterDataChanged(RuntimeError):
+    """Master data differs from that of the published mart, whose surrogate keys hang on it."""
+
+
+def _master_tables(spark: SparkSession, ledger: Ledger, dims: Dimensions) -> dict[str, DataFrame]:
+    return {
         "dim_date": D.dim_date(spark, dims.start, dims.end),
         "dim_account": dims.account,
         "dim_costcenter": dims.cost_center,
         "dim_product": dims.product,
         "dim_scenario": D.dim_scenario(spark),
         "dim_cost_type": D.dim_cost_type(spark),
+        RULES: ledger.allocation_rules,
     }
-    for name, df in tables.items():
+
+
+def _write_dimensions(spark: SparkSession, ledger: Ledger, dims: Dimensions, run_dir: str) -> None:
+    for name, df in _master_tables(spark, ledger, dims).items():
         df.coalesce(1).write.mode("errorifexists").parquet(f"{run_dir}/{name}")
 
 
+def check_same_masters(spark: SparkSession, ledger: Ledger, dims: Dimensions, run_dir: str) -> None:
+    """Refuse to refresh a mart that was built from other master data or another calendar.
+
+    Surrogate keys are ranks: one new account moves the keys of those behind it, so slices
+    that are kept would point at the wrong accounts.
+    """
+    changed = []
+    for name, df in _master_tables(spark, ledger, dims).items():
+        stored = spark.read.parquet(f"{run_dir}/{name}").select(df.columns)
+        if df.exceptAll(stored).union(stored.exceptAll(df)).limit(1).count():
+            changed.append(name)
+    if changed:
+        raise MasterDataChanged(f"changed since the last load: {', '.join(changed)}; "
+                                "run a full load")
+
+
 def _write_fact(rows: DataFrame, run_dir: str, run_id: str) -> DataFrame:
     """Write fact rows partitioned by year and month; return the slice list.
 
@@ -47,7 +75,7 @@ def _write_fact(rows: DataFrame, run_dir: str, run_id: str) -> DataFrame:
     fact = fact_table(rows)
     (fact.write.mode("errorifexists")
      .partitionBy("year", "month").parquet(f"{run_dir}/{S.FACT}"))
-    written = rows.sparkSession.read.parquet(f"{run_dir}/{S.FACT}")
+    written = rows.sparkSession.read.schema(S.FACT_SCHEMA).parquet(f"{run_dir}/{S.FACT}")
     return written.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("rows"), F.max("journal_key").alias("max_key")
     ).withColumn("source_run", F.lit(run_id))
@@ -70,7 +98,7 @@ def full_load(spark: SparkSession, ledger: Ledger, mart_root: str,
     """Rebuild and publish the whole mart; returns each table's row count.
 
     Steps: check master keys (nothing is written if they repeat); quarantine
-    journal lines that break column rules; write six dimensions and the fact
+    journal lines that break column rules, with their reasons; write six dimensions and the fact
     (partitioned by year and month) into a new run folder; record the fact's
     month slices; publish the run.
     """
@@ -80,8 +108,11 @@ def full_load(spark: SparkSession, ledger: Ledger, mart_root: str,
     run_id = S.new_run_id()
     run_dir = S.run_path(mart_root, run_id)
     clean = clean_lines(journal)
-    _write_dimensions(spark, dims, run_dir)
-    slices = _write_fact(fact_rows(ledger, dims, clean), run_dir, run_id)
+    _write_dimensions(spark, ledger, dims, run_dir)
+    quarantined_lines(journal).write.mode("errorifexists").parquet(f"{run_dir}/{QUARANTINE}")
+    numbered = work_path(spark, "sequence")
+    slices = _write_fact(fact_rows(ledger, dims, clean, path=numbered), run_dir, run_id)
+    discard(spark, numbered)
     slices.coalesce(1).write.mode("errorifexists").parquet(f"{run_dir}/{S.SLICES}")
     raw = clean.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit("raw_journal").alias("table_name"), "row_count")
@@ -101,8 +132,7 @@ def full_load(spark: SparkSession, ledger: Ledger, mart_root: str,
 def affected_months(ledger: Ledger, dims: Dimensions, since: dt.datetime) -> DataFrame:
     """(year, month) of clean lines loaded after ``since`` that enter the fact."""
     late = clean_lines(ledger.journal).where(F.col("loaded_at") > F.lit(since))
-    rows = conform(allocate(late, ledger.allocation_rules), dims)
-    return rows.select("year", "month").distinct()
+    return pl_cells(ledger, dims, late).select("year", "month").distinct()
 
 
 def incremental_refresh(spark: SparkSession, ledger: Ledger, mart_root: str,
@@ -113,13 +143,15 @@ def incremental_refresh(spark: SparkSession, ledger: Ledger, mart_root: str,
     Each affected month is rebuilt from the whole journal (its late lines
     included) into a new run folder; other months keep pointing at their
     existing slices.  New rows get keys above the current maximum, so keys
-    stay unique.  Returns rows before and after per affected month.
+    stay unique.  Returns rows before and after per affected month.  If master
+    data changed since the last load, it raises ``MasterDataChanged``.
     """
     check_master_keys(spark, ledger)
     base_run = S.current_run(spark, mart_root)
     if base_run is None:
         raise RuntimeError("no published mart to refresh")
     dims = dimensions(ledger, start, end)
+    check_same_masters(spark, ledger, dims, S.run_path(mart_root, base_run))
     months = [(r["year"], r["month"]) for r in affected_months(ledger, dims, since).collect()]
     old = S.read_slices(spark, mart_root, base_run)
     if not months:
@@ -135,9 +167,11 @@ def incremental_refresh(spark: SparkSession, ledger: Ledger, mart_root: str,
     month_keys = [y * 100 + m for y, m in months]
     lines = clean_lines(ledger.journal).where(
         d.between(F.lit(lo), F.lit(hi)) & (F.year(d) * 100 + F.month(d)).isin(*month_keys))
-    _write_dimensions(spark, dims, run_dir)
-    new_slices = _write_fact(fact_rows(ledger, dims, lines, key_offset=int(max_key)),
+    _write_dimensions(spark, ledger, dims, run_dir)
+    numbered = work_path(spark, "sequence")
+    new_slices = _write_fact(fact_rows(ledger, dims, lines, int(max_key), path=numbered),
                              run_dir, run_id)
+    discard(spark, numbered)
     affected = spark.createDataFrame(months, "year short, month short")
     kept = old.join(affected, ["year", "month"], "left_anti")
     manifest = kept.unionByName(new_slices)
@@ -161,7 +195,9 @@ def ingest(spark: SparkSession, journal: DataFrame, out_dir: str) -> DataFrame:
 
     Both tables are written under ``out_dir`` as partitions ``status=clean``
     and ``status=quarantined``; the returned frame reads them back with the
-    status and reason of every line.
+    status and reason of every line.  A delivered file that lacks a declared
+    column is an error, not a file of quarantined lines.
     """
+    check_files(journal, "journal")
     annotate(journal).write.mode("errorifexists").partitionBy("status").parquet(out_dir)
     return spark.read.parquet(out_dir)

@@ -11,25 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerspark.operators import dimensions as D
+from ledgerspark.operators.mart import Dimensions, pl_view
 from ledgerspark.plans import mart_store as S
 
-# The P&L view: one row per fact row, with every dimension attribute and the
-# signed amount (revenue positive, costs negative).
-PL_VIEW_SQL = """
-SELECT f.journal_key, d.full_date, f.year, d.quarter, f.month, d.month_name,
-       a.account_id, a.account_name, a.account_category, a.pl_line, a.pl_sort, a.sign,
-       c.costcenter_id, c.costcenter_name, c.area, c.cost_owner_id,
-       p.product_id, p.product_name, p.margin_class, t.cost_type_id, s.scenario_id,
-       f.amount AS raw_amount, CAST(f.amount * a.sign AS DECIMAL(18,6)) AS signed_amount
-FROM fact_journal f
-JOIN dim_date d ON f.date_key = d.date_key
-JOIN dim_account a ON f.account_key = a.account_key
-JOIN dim_costcenter c ON f.costcenter_key = c.costcenter_key
-JOIN dim_product p ON f.product_key = p.product_key
-JOIN dim_cost_type t ON f.cost_type_key = t.cost_type_key
-JOIN dim_scenario s ON f.scenario_key = s.scenario_key
-"""
-
 # A typical analyst question over the whole mart: actual, budget and variance
 # per year and P&L line.
 ACTUAL_BUDGET_BY_LINE_SQL = """
@@ -48,14 +33,14 @@ def register_mart_views(spark: SparkSession, mart_root: str, run_id: str | None
     run_id = run_id or S.current_run(spark, mart_root)
     if run_id is None:
         raise RuntimeError("no published mart")
-    for name in S.DIMENSION_TABLES:
-        S.read_dimension(spark, mart_root, name, run_id).createOrReplaceTempView(prefix + name)
-    S.read_fact(spark, mart_root, run_id).createOrReplaceTempView(prefix + S.FACT)
-    sql = PL_VIEW_SQL
-    if prefix:
-        for name in S.DIMENSION_TABLES + [S.FACT]:
-            sql = sql.replace(f" {name} ", f" {prefix}{name} ")
-    spark.sql(sql).createOrReplaceTempView(prefix + "pl")
+    tables = {name: S.read_dimension(spark, mart_root, name, run_id) for name in S.DIMENSION_TABLES}
+    tables[S.FACT] = S.read_fact(spark, mart_root, run_id)
+    scenarios = tables["dim_scenario"].select("scenario_key", "scenario_id")
+    dims = Dimensions(tables["dim_account"], tables["dim_costcenter"], tables["dim_product"],
+                      D.CALENDAR_START, D.CALENDAR_END)
+    tables["pl"] = pl_view(tables[S.FACT].join(scenarios, "scenario_key"), dims)
+    for name, table in tables.items():
+        table.createOrReplaceTempView(prefix + name)
     return run_id
 
 

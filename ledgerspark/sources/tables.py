@@ -44,25 +44,29 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-_CHECKED: set[tuple[str, str]] = set()
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet`` with its declared schema.
 
-    The stored schema is compared with the declaration first (this reads
-    Parquet footers, not the data), so a mismatch fails before any job runs.
-    A path is checked once per session.
+    The stored schema is compared with the declaration first (this reads a
+    Parquet footer, not the data), so a mismatch fails before any job runs.
+    Deliveries of many files are checked one by one at ingest.
     """
     declared = schemas.TABLES[name]
     path = table_path(root, name)
-    key = (spark.sparkContext.applicationId, path)
-    if key not in _CHECKED:
-        check_schema(spark.read.parquet(path).schema, declared, name)
-        _CHECKED.add(key)
+    check_schema(spark.read.parquet(path).schema, declared, name)
     return spark.read.schema(declared).parquet(path)
 
 
+def check_files(table: DataFrame, name: str) -> None:
+    """Raise ``SchemaMismatch`` if any of the table's files lacks a declared column or has another type.
+
+    A reader fills a column that one file lacks with nulls, so each file's own footer is read.
+    """
+    spark = table.sparkSession
+    for path in table.inputFiles():
+        check_schema(spark.read.parquet(path).schema, schemas.TABLES[name], f"{name} ({path})")
+
+
 @dataclass(frozen=True)
 class Ledger:
     """The journal with the master data it is reported against."""

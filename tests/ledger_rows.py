@@ -23,21 +23,17 @@ COST_CENTERS = [
     ("KST-500", "Verwaltung", "Verwaltung", None),
 ]
 PRODUCTS = [
-    ("PRD-100", "Sensoren", "Hardware", "Volumen"),
-    ("PRD-200", "Antriebe", "Hardware", "Volumen"),
-    ("PRD-300", "Steuerungen", "Hardware", "Standard"),
-    ("PRD-400", "Service", "Dienstleistung", "Hochmarge"),
-    ("PRD-500", "Ersatzteile", "Handelsware", "Standard"),
+    ("PRD-100", "Ventile", "Hardware", "Volumen"),
+    ("PRD-200", "Pumpen", "Hardware", "Standard"),
+    ("PRD-300", "Wartung", "Dienstleistung", "Hochmarge"),
     ("PRD-900", "Gemeinkosten", "Overhead", "n/a"),
 ]
 RULES = [
     ("4000", "PRD-100", D("1.0000")),
     ("4100", "PRD-200", D("1.0000")),
-    ("5000", "PRD-100", D("0.4400")),
-    ("5000", "PRD-200", D("0.2900")),
-    ("5000", "PRD-300", D("0.1700")),
-    ("5000", "PRD-400", D("0.0400")),
-    ("5000", "PRD-500", D("0.0600")),
+    ("5000", "PRD-100", D("0.5000")),
+    ("5000", "PRD-200", D("0.3000")),
+    ("5000", "PRD-300", D("0.2000")),
 ]
 
 LOADED = dt.datetime(2021, 1, 2, 2, 0)

@@ -40,9 +40,9 @@ WEIGHTS = {
 GROWTH = {2022: "1.00", 2023: "1.07", 2024: "1.15"}
 # Seasonal curves, January to December; each sums to 12.
 CURVES = {
-    "revenue": "0.88 0.82 0.90 0.90 0.95 0.92 0.88 0.92 1.00 1.08 1.48 1.27",
-    "cost": "0.95 0.93 0.95 0.96 0.98 0.97 0.95 0.98 1.02 1.08 1.20 1.03",
-    "flat": "1 1 1 1 1 1 1 1 1 1 1 1",
+    "revenue": [0.88, 0.82, 0.90, 0.90, 0.95, 0.92, 0.88, 0.92, 1.00, 1.08, 1.48, 1.27],
+    "cost": [0.95, 0.93, 0.95, 0.96, 0.98, 0.97, 0.95, 0.98, 1.02, 1.08, 1.20, 1.03],
+    "flat": [1, 1, 1, 1, 1, 1, 1, 1, 1, 1, 1, 1],
 }
 FLAT_ACCOUNTS = {"6200", "6700"}
 # Products with margin class and their revenue account; COGS weights per account.
@@ -70,7 +70,7 @@ def plan_lines(spark):
          for acc, base in accs.items()], schemas.PLAN_DRIVERS)
     growth = spark.createDataFrame([(y, D(g)) for y, g in GROWTH.items()], schemas.PLAN_GROWTH)
     curves = spark.createDataFrame(
-        [(c, m + 1, D(f)) for c, fs in CURVES.items() for m, f in enumerate(fs.split())],
+        [(c, m + 1, D(str(f))) for c, fs in CURVES.items() for m, f in enumerate(fs)],
         schemas.SEASON_CURVES)
     weights = spark.createDataFrame(
         [(area, cc, D(w)) for area, ccs in WEIGHTS.items() for cc, w in ccs.items()],

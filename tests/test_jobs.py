@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 from decimal import ROUND_HALF_EVEN, Decimal as D
 
@@ -125,7 +126,7 @@ def test_incremental_refresh_equals_full_load_except_keys(spark, data_dir):
     inc, full = fresh("inc"), fresh("full")
     L.full_load(spark, lg, inc, journal=lg.journal.where(F.col("loaded_at") <= F.lit(since)))
     result = L.incremental_refresh(spark, lg, inc, since).collect()
-    assert result and all(r.rows_after >= 0 for r in result)
+    assert result and all(r.rows_after > r.rows_before for r in result)
     L.full_load(spark, lg, full)
     cols = [c for c in S.read_fact(spark, full).columns if c != "journal_key"]
     a = S.read_fact(spark, inc)
@@ -169,14 +170,14 @@ def test_extracts_round_trip_through_csv(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
-def test_document_estimate_within_two_percent(spark, data_dir, folder):
+def test_documents_are_counted_exactly(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     est = J.document_volume_approx(spark, root)
     exact = (J._clean(spark, root).groupBy("fiscal_year", "period", "scenario_id")
              .agg(F.countDistinct("document_no").alias("exact"), F.count(F.lit(1)).alias("n")))
     for r in est.join(exact, ["fiscal_year", "period", "scenario_id"]).collect():
         assert r.lines == r.n
-        assert abs(r.documents - r.exact) <= 0.02 * r.exact
+        assert r.documents == r.exact
 
 
 def test_analytics_plans_stay_in_the_jvm_and_broadcast_dimensions(spark, data_dir):
@@ -265,14 +266,18 @@ def test_extracts_are_written_only_when_checks_pass_and_load_back(spark):
         f"{src}/control_totals.parquet")
     out = os.path.join(fresh("extracts"), "run")
     structure = {"rows": 4, "accounts": 3, "cost_centers": 2, "dates": 2}
-    report = J.adjust_and_verify(spark, src, out, structure=structure)
-    assert report.where("not passed").count() == 0
-    back = read_ledger_csv(spark, out, lg.allocation_rules)
+    runs = set()
+    for _ in range(2):  # a second run must not trip over the first one's files
+        report = J.adjust_and_verify(spark, src, out, expected=structure)
+        assert report.where("not passed").count() == 0
+        runs.add(S.current_run(spark, out))
+    assert len(runs) == 2
+    back = read_ledger_csv(spark, S.run_path(out, S.current_run(spark, out)), lg.allocation_rules)
     assert sorted(map(tuple, back.journal.collect())) == sorted(map(tuple, lg.journal.collect()))
     assert sorted(map(tuple, back.accounts.collect())) == sorted(map(tuple, lg.accounts.collect()))
     mart = fresh("csv-mart")
     counts = {r.table_name: r.row_count for r in L.full_load(spark, back, mart).collect()}
-    assert counts["raw_journal"] == 4 and counts["fact_journal"] == 8
+    assert counts["raw_journal"] == 4 and counts["fact_journal"] == 6
     failing = os.path.join(fresh("extracts"), "run")
     with pytest.raises(Q.ChecksFailed):
         J.adjust_and_verify(spark, src, failing)
@@ -294,6 +299,8 @@ def test_sql_over_the_published_mart_matches_the_p_and_l_view(spark, data_dir):
     pruned = spark.sql("SELECT count(*) FROM t_pl WHERE year = 2023")
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*year#\d+ = 2023", plan)
+    assert pruned.first()[0] == direct.where("year = 2023").count()
 
 
 def test_ingest_rejects_a_schema_mismatch_and_writes_both_tables(spark, data_dir):
@@ -337,5 +344,5 @@ def test_all_checks_scan_the_journal_once(spark, data_dir):
     cube = Q.check_cube(lines)
     plan = cube._jdf.queryExecution().executedPlan().toString()
     assert plan.count("journal.parquet") == 1
-    report = J.run_checks(spark, root)
+    report = J.check_report(spark, root)
     assert report.count() == 4 + 1 + 1 + 4 + 16

@@ -28,11 +28,9 @@ def test_allocation_splits_exactly_and_sends_unruled_lines_to_overhead(spark):
         "account_id", "product_id", "amount", "cost_type_id").collect()
     got = sorted((r.account_id, r.product_id, r.amount, r.cost_type_id) for r in rows)
     assert got == [
-        ("5000", "PRD-100", D("44.004400"), "variabel"),
-        ("5000", "PRD-200", D("29.002900"), "variabel"),
-        ("5000", "PRD-300", D("17.001700"), "variabel"),
-        ("5000", "PRD-400", D("4.000400"), "variabel"),
-        ("5000", "PRD-500", D("6.000600"), "variabel"),
+        ("5000", "PRD-100", D("50.005000"), "variabel"),
+        ("5000", "PRD-200", D("30.003000"), "variabel"),
+        ("5000", "PRD-300", D("20.002000"), "variabel"),
         ("6300", "PRD-900", D("50.000000"), "fix"),
     ]
 
@@ -131,7 +129,7 @@ def test_product_filter_keeps_class_leverage_and_gives_full_share(spark):
     shares = A.product_share(cells, ["PRD-100"]).collect()
     assert [(r.product_id, r.cm_share) for r in shares] == [("PRD-100", 1.0)]
     lev = {r.margin_class: r.leverage for r in A.margin_class_leverage(cells).collect()}
-    assert lev["Volumen"] == pytest.approx((400 - 73) / (400 - 100) / 1.0)
+    assert lev["Volumen"] == pytest.approx((50 / 300) / (100 / 400))
 
 
 def test_unknown_account_classified_as_other_cost_and_orphans_reported(spark):

@@ -43,7 +43,7 @@ JOBS = {
     "journal_stream_ledger": J.journal_stream_ledger, "column_check": J.column_check_job,
     "structure_check": J.structure_check, "margin_check": J.margin_check,
     "full_load": J.full_load, "apply_margin_floor": J.apply_margin_floor,
-    "apply_target_margins": J.apply_target_margins, "run_checks": J.run_checks,
+    "apply_target_margins": J.apply_target_margins, "run_checks": J.check_report,
     "kpi_labels": A.kpi_labels, "cost_center_ytd": A.cost_center_ytd,
     "pl_statement": A.pl_statement, "mart_incremental_refresh": J.mart_incremental_refresh,
     "ledger_adjust_and_verify": J.ledger_adjust_and_verify,
