@@ -27,7 +27,7 @@ from ledgerspark.llm.blocks import gather, slices
 PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 FIRST_LETTER = 0x100
 LETTERS = [chr(FIRST_LETTER + b) for b in range(256)]
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 150_000
 
 
 def read_ranks(path: str) -> list[bytes]:

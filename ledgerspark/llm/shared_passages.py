@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -48,11 +47,16 @@ BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 IS_WHITE = np.isin(np.arange(256), list(WHITE_SPACE))
 
 
-@cache
+POWERS: dict[int, np.ndarray] = {}
+
+
 def powers(base: int, size: int) -> np.ndarray:
-    out = np.full(size, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+    """The first ``size`` powers of ``base``, kept for the next call."""
+    if len(POWERS.get(base, ())) < size:
+        out = np.full(((size >> 19) + 1) << 19, base, np.uint64)
+        out[0] = 1
+        POWERS[base] = np.multiply.accumulate(out)
+    return POWERS[base][:size]
 
 
 def rolling(values: np.ndarray, length: int) -> np.ndarray:
@@ -84,10 +88,9 @@ def find_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    room = 1 << max(16, len(data).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * powers(BASE, room)[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * powers(pow(BASE, -1, 1 << 64), room)[starts])
+    np.cumsum(BYTE_VALUES[data] * powers(BASE, len(data)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * powers(pow(BASE, -1, 1 << 64), len(data))[starts])
 
 
 def word_units(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
