@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.blocks import slices, utf8
+from ledgerspark.llm.blocks import slices, tidy, utf8
 from ledgerspark.llm.shared_passages import mix, rolling, word_units
 
 SHINGLE_WORDS = 5
@@ -129,7 +129,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, words: int = SHINGLE_WORDS
     found = None
     for part in range(parts := size // item_bytes + 1):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).orderBy("item_id", "text").collect()
-        leaks = docs.mapInArrow(search([x["item_id"] for x in rows], [x["text"].encode() for x in rows], words, similarity), FOUND)
+        leaks = docs.mapInArrow(tidy(search([x["item_id"] for x in rows], [x["text"].encode() for x in rows], words, similarity)), FOUND)
         found = leaks if found is None else found.union(leaks)
     return found
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerspark.llm.blocks import gather, slices
+from ledgerspark.llm.blocks import gather, slices, tidy
 
 # The split pattern that the public rank files are made for.
 PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -119,7 +119,7 @@ def encode(docs: DataFrame, ranks: str | None = None, text: str = "text", ids: s
         for batch in slices(batches, text):
             yield pa.RecordBatch.from_arrays([*batch.columns, encoder.encode(batch.column(text).to_pylist())], [*batch.schema.names, ids])
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema, T.StructField(ids, T.ArrayType(T.IntegerType()))]))
+    return docs.mapInArrow(tidy(run), T.StructType([*docs.schema, T.StructField(ids, T.ArrayType(T.IntegerType()))]))
 
 
 def decode(docs: DataFrame, ranks: str | None = None, ids: str = "ids", data: str = "decoded") -> DataFrame:
@@ -143,7 +143,7 @@ def decode(docs: DataFrame, ranks: str | None = None, ids: str = "ids", data: st
                 decoded = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(text)])
                 yield pa.RecordBatch.from_arrays([*batch.columns, decoded], [*batch.schema.names, data])
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema, T.StructField(data, T.BinaryType())]))
+    return docs.mapInArrow(tidy(run), T.StructType([*docs.schema, T.StructField(data, T.BinaryType())]))
 
 
 def encoded_documents(spark, root: str) -> DataFrame:

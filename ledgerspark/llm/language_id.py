@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.blocks import gather, slices, utf8
+from ledgerspark.llm.blocks import gather, slices, tidy, utf8
 from ledgerspark.llm.shared_passages import find_words, mix, rolling, word_hashes
 
 TRAINING_ROWS = 600
@@ -174,7 +174,7 @@ def identify_language(docs: DataFrame, model: Model | None) -> DataFrame:
             columns = dict(zip(batch.schema.names, batch.columns, strict=True)) | {"lang_pred": pa.array(best, pa.string()), "score": pa.array(score), "lang_spans": pa.ListArray.from_arrays(ends, spans)}
             yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(tidy(run), schema)
 
 
 def held_out() -> Column:

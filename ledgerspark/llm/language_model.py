@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.blocks import pack, slices, split_by, unpack, utf8
+from ledgerspark.llm.blocks import pack, slices, split_by, tidy, unpack, utf8
 from ledgerspark.llm.shared_passages import mix, word_units
 
 VOCABULARY = 1 << 16
@@ -69,7 +69,7 @@ def frequent_words(docs: DataFrame, size: int = VOCABULARY) -> np.ndarray:
             words, times = np.unique(word_units([x.lower() for x in utf8(batch.column("text"))])[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(times)], ["word", "times"])
 
-    counted = docs.select("text").mapInArrow(count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
+    counted = docs.select("text").mapInArrow(tidy(count), "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
     rows = counted.orderBy(F.desc("times"), "word").limit(size).collect()
     return np.sort(np.array([x["word"] for x in rows], np.int64).view(np.uint64))
 
@@ -99,7 +99,7 @@ def train_models(docs: DataFrame, vocabulary: np.ndarray) -> Models:
 
     schema = "slice int, data binary"
     total = np.zeros((2, bins), np.int64)
-    for row in docs.select("text", "target").mapInArrow(count, schema).groupBy("slice").applyInArrow(add, schema).collect():
+    for row in docs.select("text", "target").mapInArrow(tidy(count), schema).groupBy("slice").applyInArrow(add, schema).collect():
         t = unpack([bytes(row["data"])])
         total[:, t["bin"].to_numpy()] = t["target"].to_numpy(), t["every"].to_numpy()
     return Models(vocabulary, total[:, : len(vocabulary) + 2], total[:, len(vocabulary) + 2 :])
@@ -122,7 +122,7 @@ def score_documents(docs: DataFrame, models: Models) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "target_loss", "background_loss", "difference"])
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return docs.mapInArrow(run, "doc_id long, n_tokens long, target_loss double, background_loss double, difference double")
+    return docs.mapInArrow(tidy(run), "doc_id long, n_tokens long, target_loss double, background_loss double, difference double")
 
 
 def target_likeness(spark, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.blocks import slices
+from ledgerspark.llm.blocks import slices, tidy
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 HIDDEN = {"head", "script", "style", "template", "noscript", "iframe", "object", "svg", "canvas", "audio", "video", "datalist", "title"}
@@ -199,7 +199,7 @@ def extract_text(pages: DataFrame, html: str = "html", text: str = "text") -> Da
             columns = dict(zip(batch.schema.names, batch.columns, strict=True))
             yield pa.RecordBatch.from_pydict(columns | {text: pa.array(map(visible_text, columns[html].to_pylist()), pa.string())})
 
-    return pages.mapInArrow(run, schema)
+    return pages.mapInArrow(tidy(run), schema)
 
 
 def page_texts(spark, root: str) -> DataFrame:

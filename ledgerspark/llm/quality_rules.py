@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.blocks import slices, utf8
+from ledgerspark.llm.blocks import slices, tidy, utf8
 from ledgerspark.llm.boosted_trees import Trees, train
 from ledgerspark.llm.shared_passages import IS_WHITE, mix, rolling, word_units
 
@@ -80,7 +80,7 @@ def document_statistics(docs: DataFrame, model: Trees | None = None) -> DataFram
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, np.ascontiguousarray(stats.T.astype(np.int64))), score], ["doc_id", *STATISTICS, "score"])
 
     columns = ", ".join(f"{x} long" for x in STATISTICS)
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, f"doc_id long, {columns}, score double")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(tidy(run), f"doc_id long, {columns}, score double")
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Trees | None:

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerspark.llm.blocks import pack, slices, split_by, unpack, utf8
+from ledgerspark.llm.blocks import pack, slices, split_by, tidy, tidy_cogroup, tidy_group, unpack, utf8
 
 BASE = 0x9E3779B97F4A7C15
 PLACE = np.uint64((1 << 28) - 1)
@@ -351,13 +351,13 @@ def without_shared_passages(docs: DataFrame, unit: str, window: int, gram: int,
     ``shards`` bounds what one task holds; by default it follows the session's number of
     shuffle partitions, which is set for the size of the data.
     """
-    shards = (shards or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))) | 1
+    shards = (shards or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))) | 1
     search = Search(unit, window, gram, shards)
     docs = docs.drop("n_units", "kept", "spans").withColumn("doc_id", F.col("doc_id").cast("long"))
     parts = docs.withColumn(PART, part_column(shards)).groupBy(PART)
     known = docs.select("doc_id", "text").filter("doc_id IS NOT NULL AND text IS NOT NULL")
-    places = known.mapInArrow(note_anchors(search), BLOCKS).groupBy("shard").applyInArrow(recurring(search), BLOCKS)
-    snippets = parts.cogroup(places.groupBy("shard")).applyInArrow(cut_snippets(search), BLOCKS)
-    stretches = snippets.groupBy("shard").applyInArrow(match(search, matcher), BLOCKS)
+    places = known.mapInArrow(tidy(note_anchors(search)), BLOCKS).groupBy("shard").applyInArrow(tidy_group(recurring(search)), BLOCKS)
+    snippets = parts.cogroup(places.groupBy("shard")).applyInArrow(tidy_cogroup(cut_snippets(search)), BLOCKS)
+    stretches = snippets.groupBy("shard").applyInArrow(tidy_group(match(search, matcher)), BLOCKS)
     added = T.StructType.fromDDL("n_units long, kept binary, spans array<struct<start: long, end: long>>")
-    return parts.cogroup(stretches.groupBy("shard")).applyInArrow(cut_out(unit), T.StructType([*docs.schema, *added]))
+    return parts.cogroup(stretches.groupBy("shard")).applyInArrow(tidy_cogroup(cut_out(unit)), T.StructType([*docs.schema, *added]))

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.blocks import pack, slices, split_by, unpack, utf8
+from ledgerspark.llm.blocks import pack, slices, split_by, tidy, unpack, utf8
 from ledgerspark.llm.components import connected_components, local_roots
 from ledgerspark.session import work_path
 
@@ -53,7 +53,7 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
             prints = np.array([fingerprint(x, words) for x in utf8(batch.column("text"))], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(tidy(run), "doc_id long, fingerprint long")
 
 
 def anchor_points(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -116,7 +116,7 @@ def links(prints: DataFrame, bits: int = MAX_BITS) -> DataFrame:
         a, b = near_pairs(*(t[c].to_numpy() for c in ("anchor", "value", "nearest")), bits)
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    spreads = prints.select("fingerprint").mapInArrow(spread, "shard int, data binary")
+    spreads = prints.select("fingerprint").mapInArrow(tidy(spread), "shard int, data binary")
     return spreads.groupBy("shard").applyInArrow(compare, "a long, b long")
 
 
