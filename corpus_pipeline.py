@@ -47,7 +47,7 @@ def no_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 def tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each document, and whether decoding them gives its text again."""
-    coded = byte_bpe.decode(byte_bpe.encode(docs.select("doc_id", "lang", "source", "text")))
+    coded = byte_bpe.encode_and_decode(docs.select("doc_id", "lang", "source", "text"))
     return coded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("round_trip"))
 
 

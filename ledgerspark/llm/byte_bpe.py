@@ -10,7 +10,7 @@ from __future__ import annotations
 import base64
 import os
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -70,8 +70,8 @@ def letters(data: bytes) -> str:
 class Encoder:
     """Encodes texts; remembers the ids of words seen before, up to a bound."""
 
-    def __init__(self, model: bytes) -> None:
-        self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
+    def __init__(self, pieces: sentencepiece.SentencePieceProcessor) -> None:
+        self.pieces = pieces
         self.forget()
 
     def forget(self) -> None:
@@ -105,6 +105,28 @@ def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def add_ids(pieces: sentencepiece.SentencePieceProcessor, batches: Iterable[pa.RecordBatch], text: str, ids: str) -> Iterator[pa.RecordBatch]:
+    encoder = Encoder(pieces)
+    for batch in slices(batches, text):
+        yield pa.RecordBatch.from_arrays([*batch.columns, encoder.encode(batch.column(text).to_pylist())], [*batch.schema.names, ids])
+
+
+def add_bytes(pieces: sentencepiece.SentencePieceProcessor, batches: Iterable[pa.RecordBatch], ids: str, data: str) -> Iterator[pa.RecordBatch]:
+    tokens = [bytes(ord(c) - FIRST_LETTER for c in pieces.id_to_piece(i)) for i in range(pieces.get_piece_size() - 1)]
+    letter, sizes = np.frombuffer(b"".join(tokens), np.uint8), np.array([len(x) for x in tokens], np.int64)
+    starts = np.cumsum(sizes) - sizes
+    for whole in batches:
+        for start in range(0, whole.num_rows, 1000):
+            batch = whole.slice(start, 1000)
+            column = batch.column(ids)
+            rows = column.flatten().to_numpy()
+            counts = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+            ends = np.concatenate([[0], np.cumsum(sizes[rows])])[np.concatenate([[0], np.cumsum(counts)])]
+            text = gather(letter, starts[rows], sizes[rows])
+            decoded = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(text)])
+            yield pa.RecordBatch.from_arrays([*batch.columns, decoded], [*batch.schema.names, data])
+
+
 def encode(docs: DataFrame, ranks: str | None = None, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the token ids of the column ``text`` as the column ``ids``; a null text has none.
 
@@ -115,9 +137,7 @@ def encode(docs: DataFrame, ranks: str | None = None, text: str = "text", ids: s
     docs = docs.drop(ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(model)
-        for batch in slices(batches, text):
-            yield pa.RecordBatch.from_arrays([*batch.columns, encoder.encode(batch.column(text).to_pylist())], [*batch.schema.names, ids])
+        yield from add_ids(sentencepiece.SentencePieceProcessor(model_proto=model), batches, text, ids)
 
     return docs.mapInArrow(tidy(run), T.StructType([*docs.schema, T.StructField(ids, T.ArrayType(T.IntegerType()))]))
 
@@ -128,28 +148,27 @@ def decode(docs: DataFrame, ranks: str | None = None, ids: str = "ids", data: st
     docs = docs.drop(data)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        tokens = [bytes(ord(c) - FIRST_LETTER for c in pieces.id_to_piece(i)) for i in range(pieces.get_piece_size() - 1)]
-        letter, sizes = np.frombuffer(b"".join(tokens), np.uint8), np.array([len(x) for x in tokens], np.int64)
-        starts = np.cumsum(sizes) - sizes
-        for whole in batches:
-            for start in range(0, whole.num_rows, 1000):
-                batch = whole.slice(start, 1000)
-                column = batch.column(ids)
-                rows = column.flatten().to_numpy()
-                counts = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
-                ends = np.concatenate([[0], np.cumsum(sizes[rows])])[np.concatenate([[0], np.cumsum(counts)])]
-                text = gather(letter, starts[rows], sizes[rows])
-                decoded = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(text)])
-                yield pa.RecordBatch.from_arrays([*batch.columns, decoded], [*batch.schema.names, data])
+        yield from add_bytes(sentencepiece.SentencePieceProcessor(model_proto=model), batches, ids, data)
 
     return docs.mapInArrow(tidy(run), T.StructType([*docs.schema, T.StructField(data, T.BinaryType())]))
 
 
+def encode_and_decode(docs: DataFrame, ranks: str | None = None, text: str = "text", ids: str = "ids", data: str = "decoded") -> DataFrame:
+    """What ``decode(encode(docs))`` gives, in one Python process for each task instead of two."""
+    model = build_model(read_ranks(ranks or default_ranks()))
+    docs = docs.drop(ids, data)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
+        yield from add_bytes(pieces, add_ids(pieces, batches, text, ids), ids, data)
+
+    return docs.mapInArrow(tidy(run), T.StructType([*docs.schema, T.StructField(ids, T.ArrayType(T.IntegerType())), T.StructField(data, T.BinaryType())]))
+
+
 def encoded_documents(spark, root: str) -> DataFrame:
     """Number of tokens of each document, with digests of its ids and of the text decoded from them."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    return digests(decode(encode(docs).drop("text")))
+    return digests(encode_and_decode(docs))
 
 
 def digests(encoded: DataFrame) -> DataFrame:

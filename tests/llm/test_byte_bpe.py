@@ -2,7 +2,7 @@
 
 import tiktoken
 
-from ledgerspark.llm.byte_bpe import PATTERN, decode, default_ranks, digests, encode, read_ranks
+from ledgerspark.llm.byte_bpe import PATTERN, decode, default_ranks, digests, encode, encode_and_decode, read_ranks
 
 TEXTS = [None, "", "Hello world's  end\n\n  x", "é ünder 漢字 🙂🙂", "<|endoftext|> <unk> ▁ \x00 Ā", "a" * 3000, "don't 1234567 !!??  \t ", " " * 40 + "x"]
 
@@ -15,6 +15,7 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark):
     for i, text in enumerate(TEXTS):
         assert rows[i]["ids"] == other.encode_ordinary(text or "")
         assert bytes(rows[i]["decoded"]).decode() == (text or "")
+    assert {r["doc_id"]: r for r in encode_and_decode(docs).collect()} == rows
 
 
 def test_no_ids_and_no_rows(spark):
