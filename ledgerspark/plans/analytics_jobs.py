@@ -7,10 +7,13 @@ plus work bounded by master data times calendar months.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.operators import analytics as A
 from ledgerspark.operators import reports as R
+from ledgerspark.operators import slices as S
 from ledgerspark.plans.context import pl_context
 
 
@@ -174,3 +177,14 @@ def product_margin_report(spark: SparkSession, root: str) -> DataFrame:
 def cost_center_ytd(spark: SparkSession, root: str) -> DataFrame:
     c = pl_context(spark, root)
     return R.cost_center_ytd(c.cells, c.dims)
+
+
+def kpi_by_slice(spark: SparkSession, root: str, by: tuple[str, ...] = S.SLICES,
+                 first_year: int = 2021, last_year: int = 2024) -> DataFrame:
+    c = pl_context(spark, root, dt.date(first_year, 1, 1), dt.date(last_year, 12, 31))
+    return S.kpi_by_slice(c.cells, c.dims, by)
+
+
+def page_captions(spark: SparkSession, root: str) -> DataFrame:
+    c = pl_context(spark, root)
+    return S.page_captions(c.cells, c.dims)

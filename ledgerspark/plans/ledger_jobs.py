@@ -17,6 +17,7 @@ from ledgerspark.functions.expressions import MONEY, sub
 from ledgerspark.operators import dimensions as D
 from ledgerspark.operators import planning as P
 from ledgerspark.operators import quality as Q
+from ledgerspark.operators import repair as R
 from ledgerspark.operators.allocation import allocate
 from ledgerspark.operators.ingest import (annotate, clean_lines, column_check,
                                           duplicate_deliveries, quarantine_summary)
@@ -310,3 +311,18 @@ def adjust_and_verify(spark: SparkSession, root: str, out_dir: str, floor: str =
 def ledger_adjust_and_verify(spark: SparkSession, root: str) -> DataFrame:
     """The adjustment and checks report; extracts land in a fresh work folder if all pass."""
     return adjust_and_verify(spark, root, work_path(spark, "extracts"), fail=False)
+
+
+def repaired_journal(spark: SparkSession, root: str) -> DataFrame:
+    """Write the repaired journal as a table that a load can read, and return it."""
+    ledger = read_ledger(spark, root)
+    return stage(R.repaired_journal(ledger.journal, ledger.accounts, ledger.cost_centers),
+                 "repaired-journal")
+
+
+def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Where every delivered amount went, from one scan of the journal."""
+    ledger = read_ledger(spark, root)
+    dims = dimensions(ledger)
+    cells = stage(R.reconciliation_cells(ledger.journal, dims), "reconciliation-cells")
+    return R.load_reconciliation(cells, ledger.allocation_rules, dims)
