@@ -1048,3 +1048,46 @@ LEDGER_ADJUST_AND_VERIFY_SQL = "\nUNION ALL\n".join(
               CONTROL_TOTAL_RECONCILIATION_SQL))
 
 ORACLES["ledger_adjust_and_verify"] = LEDGER_ADJUST_AND_VERIFY_SQL
+
+_FORECAST_LINES = f"SELECT * REPLACE ('Plan' AS scenario_id) FROM ({DERIVE_SCENARIO_SQL})"
+
+YEAR_END_FORECAST_SQL = BASE + f""",
+fc AS ({_over(BASE, _FORECAST_LINES)} SELECT * FROM pl),
+m AS (SELECT year, month, unnest([pl_line, 'EBIT']) AS line, scenario_id, signed_amount FROM pl
+      UNION ALL
+      SELECT year, month, unnest([pl_line, 'EBIT']), 'Forecast', signed_amount FROM fc),
+g AS (SELECT y.year, c.closed_month, l.line
+      FROM range(2021, 2025) y(year), range(1, 13) c(closed_month),
+           (VALUES ('Umsatz'), ('COGS'), ('OpEx'), ('EBIT')) l(line)),
+s AS (SELECT g.year, closed_month, g.line,
+             sum(signed_amount) FILTER (scenario_id = 'Ist' AND month <= closed_month) AS a,
+             sum(signed_amount) FILTER (scenario_id = 'Forecast' AND month > closed_month) AS f,
+             sum(signed_amount) FILTER (scenario_id = 'Plan') AS b,
+             sum(signed_amount) FILTER (scenario_id = 'Ist') AS t
+      FROM g LEFT JOIN m ON g.year = m.year AND g.line = m.line GROUP BY ALL),
+p AS (SELECT *, {_sub("a", "-f")} AS p FROM s)
+SELECT CAST(year AS SMALLINT) AS year, CAST(closed_month AS SMALLINT) AS closed_month, line,
+       {_m("a")} AS actual_ytd, {_m("f")} AS forecast_rest, {_m("p")} AS projection,
+       {_m("b")} AS budget_fy, {_m(_sub("p", "b"))} AS var_fy, {_m("t")} AS actual_fy,
+       {_m(_sub("p", "t"))} AS error, {_rel(_sub("p", "t"), "t")} AS error_pct
+FROM p"""
+
+# The clean journal with the plan of 2025 in place of any that was delivered.
+_PLANNED_LINES = f"""WITH {CLEAN_LINES}
+SELECT * FROM clean WHERE NOT (scenario_id = 'Plan' AND year(posting_date) = 2025)
+UNION ALL BY NAME
+SELECT * FROM ({BUDGET_BUILD_SQL.replace("BETWEEN 2021 AND 2024", "= 2025")})"""
+
+PLANNING_ROUND_SQL = _over(BASE, _PLANNED_LINES).replace("2024-12-31", "2025-12-31") + f""",
+a AS (SELECT account_id, account_name, pl_line,
+             sum(signed_amount) FILTER (year = 2025) AS plan,
+             sum(signed_amount) FILTER (year = 2024 AND scenario_id = 'Plan') AS b,
+             sum(signed_amount) FILTER (year = 2024 AND scenario_id = 'Ist') AS t
+      FROM pl WHERE year = 2024 OR (year = 2025 AND scenario_id = 'Plan') GROUP BY ALL)
+SELECT account_id, account_name, pl_line, {_m("plan")} AS plan, {_m("b")} AS budget_before,
+       {_m("t")} AS actual_before, {_rel(_sub("plan", "b"), "b")} AS growth_on_budget,
+       {_rel(_sub("plan", "t"), "t")} AS growth_on_actual
+FROM a"""
+
+ORACLES["year_end_forecast"] = YEAR_END_FORECAST_SQL
+ORACLES["planning_round"] = PLANNING_ROUND_SQL

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.expressions import MONEY, sub
 from ledgerspark.operators import dimensions as D
+from ledgerspark.operators import outlook as O
 from ledgerspark.operators import planning as P
 from ledgerspark.operators import quality as Q
 from ledgerspark.operators import repair as R
@@ -261,6 +262,31 @@ def budget_build(spark: SparkSession, root: str, years: tuple[int, int] = (2021,
                           read_table(spark, root, "accounts"), years)
 
 
+def planning_round(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
+    """Budget a year, publish it in a mart that reaches that year, and compare it with the year before.
+
+    The new budget lines are written as journal lines and stand in for any plan of that year
+    that the journal has, so a rerun replaces the plan instead of adding to it.
+    """
+    ledger = read_ledger(spark, root)
+    plan = budget_build(spark, root, (year, year)).withColumns(
+        {"loaded_at": F.lit(None).cast("timestamp"), "source_file": F.lit(f"plan_{year}")})
+    plan = stage(plan.select(JOURNAL_COLUMNS), "plan-lines")
+    earlier = (F.col("scenario_id") == "Plan") & (F.year("posting_date") == year)
+    journal = ledger.journal.where(~F.coalesce(earlier, F.lit(False))).unionByName(plan)
+    mart = work_path(spark, "mart")
+    L.full_load(spark, ledger, mart, end=dt.date(year, 12, 31), journal=journal)
+    return O.plan_against_year_before(S.mart_cells(spark, mart, years=[year - 1, year]), year)
+
+
+def year_end_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each year's result as projected at every month-end close, and how far off that was."""
+    ledger = read_ledger(spark, root)
+    dims = dimensions(ledger)
+    cells = O.forecast_cells(ledger, dims, read_table(spark, root, "scenario_factors"))
+    return O.year_end_forecast(stage(cells, "forecast-cells"), dims)
+
+
 def derive_scenario(spark: SparkSession, root: str, target: str = "Forecast") -> DataFrame:
     return P.derive_scenario(_clean(spark, root), read_table(spark, root, "scenario_factors"),
                              target)
