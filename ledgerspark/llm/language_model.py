@@ -1,14 +1,19 @@
 """Score documents by how much more a target model likes them than a background model does.
 
-Both are interpolated word-bigram models over one vocabulary, counted in the same way: the
-target model over the documents marked as targets, the background model over all of them.
-A document's score is the mean over its tokens of the difference between the two losses.
+Both are interpolated word-bigram models, counted in the same way: the target model over
+the documents marked as targets, the background model over all of them.  A document's score
+is the mean over its words of the difference between the two losses.
+
+Every word and every pair of neighbours has its own count, so the models grow with the
+corpus and no machine holds them whole.  Documents are written as blocks of numbered words;
+each block sends its own counts of words and pairs to the shards they belong to, a shard
+adds up what all blocks have, and each block gets back the sums of what it asked for.
+Words and pairs are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,118 +21,133 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.blocks import pack, slices, split_by, tidy, unpack, utf8
-from ledgerspark.llm.shared_passages import mix, word_units
+from ledgerspark.llm.blocks import pack, slices, tidy, tidy_cogroup, tidy_group, unpack, utf8
+from ledgerspark.llm.shared_passages import BASE, mix, word_units
+from ledgerspark.session import stage
 
-VOCABULARY = 1 << 16
-PAIR_BITS = 20
-SLICES = 64
+BLOCK_WORDS = 1 << 21
 PAIR_SHARE = 0.6
-
-
-@dataclass(frozen=True)
-class Models:
-    """Counts of words and word pairs for the target (row 0) and the background (row 1).
-
-    Pairs are counted in a fixed number of hashed bins, so the models have one size however
-    large the corpus is.  Word 0 stands for all words outside the vocabulary, and the last
-    for a text's start.
-    """
-
-    vocabulary: np.ndarray
-    words: np.ndarray
-    pairs: np.ndarray
-
-    def losses(self, word: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Both models' loss in nats of each word after the word before it."""
-        alone = (self.words[:, word] + 1) / (self.words[:, :-1].sum(axis=1, keepdims=True) + self.words.shape[1] - 1)
-        after = self.words[:, before]
-        pair = np.minimum(self.pairs[:, pair_bins(word, before)], after) / np.maximum(after, 1)
+IS_WORD = np.uint64(1)  # set in the keys of words, and not in those of pairs and of a text's start
+
+
+class Block:
+    """Some documents' words: distinct ones, and where each stands."""
+
+    def __init__(self, docs: bytes, words: bytes, text: bytes) -> None:
+        self.docs = unpack([docs])
+        self.counts = self.docs["n_tokens"].to_numpy()
+        hashes, self.word = unpack([words])["word"].to_numpy(), unpack([text])["word"].to_numpy()
+        self.start = len(hashes)
+        self.before = np.roll(self.word, 1)
+        self.before[(np.cumsum(self.counts) - self.counts)[self.counts > 0]] = self.start
+        known = np.append(hashes, np.uint64(0))
+        pairs = mix(known[self.before] * np.uint64(BASE) + known[self.word])
+        pairs, self.first, self.pair = np.unique(pairs, return_index=True, return_inverse=True)
+        self.keys = np.concatenate([hashes | IS_WORD, [np.uint64(0)], pairs & ~IS_WORD])
+
+    def by_shard(self, shards: int) -> tuple[np.ndarray, np.ndarray]:
+        """The keys' places in the order of their shards, and where each shard's end."""
+        shard = ((self.keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
+        return np.argsort(shard, kind="stable"), np.cumsum(np.bincount(shard, minlength=shards))
+
+    def count(self, column: str) -> np.ndarray:
+        """How often each key stands in the documents for which ``column`` is true."""
+        chosen = self.docs[column].to_numpy()
+        inside = np.repeat(chosen, self.counts)
+        pairs = np.bincount(self.pair[inside], minlength=len(self.first))
+        return np.concatenate([np.bincount(self.word[inside], minlength=self.start), [(chosen & (self.counts > 0)).sum()], pairs])
+
+    def losses(self, seen: np.ndarray, total: np.ndarray, distinct: int) -> np.ndarray:
+        """Both models' mean loss in nats over each document's words, from the keys' counts in the whole corpus.
+
+        One word more than the distinct ones stands for all that were never counted.
+        """
+        after = seen[:, self.before[self.first]]
+        alone = (seen[:, self.word[self.first]] + 1) / (total[:, None] + distinct + 1)
         share = np.where(after > 0, PAIR_SHARE, 0)
-        return -np.log(share * pair + (1 - share) * alone)
-
-
-def pair_bins(word: np.ndarray, before: np.ndarray) -> np.ndarray:
-    return (mix((before.astype(np.uint64) << np.uint64(32)) | word.astype(np.uint64)) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
-
-
-def tokens(texts: list[bytes], vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words' numbers, those of the words before them, and the words of each text."""
-    values, counts = word_units([x.lower() for x in texts])
-    at = np.minimum(np.searchsorted(vocabulary, values), len(vocabulary) - 1)
-    word = np.where(vocabulary[at] == values, at + 1, 0) if len(vocabulary) else np.zeros(len(values), np.int64)
-    before = np.roll(word, 1)
-    before[(np.cumsum(counts) - counts)[counts > 0]] = len(vocabulary) + 1
-    return word, before, counts
-
-
-def frequent_words(docs: DataFrame, size: int = VOCABULARY) -> np.ndarray:
-    """Hashes of the ``size`` most frequent words of all documents, in order; A-Z count as lower case."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            words, times = np.unique(word_units([x.lower() for x in utf8(batch.column("text"))])[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(times)], ["word", "times"])
-
-    counted = docs.select("text").mapInArrow(tidy(count), "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
-    rows = counted.orderBy(F.desc("times"), "word").limit(size).collect()
-    return np.sort(np.array([x["word"] for x in rows], np.int64).view(np.uint64))
-
-
-def train_models(docs: DataFrame, vocabulary: np.ndarray) -> Models:
-    """Count words and pairs over all of ``docs`` (text, and target: true for the target model's documents too)."""
-    bins = len(vocabulary) + 2 + (1 << PAIR_BITS)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, bins), np.int64)
-        for batch in slices(batches):
-            word, before, counts = tokens(utf8(batch.column("text")), vocabulary)
-            target = np.repeat(pc.fill_null(batch.column("target"), False).to_numpy(zero_copy_only=False), counts)
-            starts = np.full((counts > 0).sum(), len(vocabulary) + 1)
-            starting = pc.fill_null(batch.column("target"), False).to_numpy(zero_copy_only=False)[counts > 0]
-            seen = np.concatenate([word, starts, len(vocabulary) + 2 + pair_bins(word, before)])
-            total[1] += np.bincount(seen, minlength=bins)
-            total[0] += np.bincount(seen[np.concatenate([target, starting, target])], minlength=bins)
-        used = np.flatnonzero(total[1])
-        rows = [(s, pack(bin=used[i].astype(np.int32), target=total[0, used[i]], every=total[1, used[i]])) for s, i in split_by(used * SLICES // bins)]
-        yield pa.RecordBatch.from_arrays([pa.array([s for s, _ in rows], pa.int32()), pa.array([x for _, x in rows], pa.binary())], ["slice", "data"])
-
-    def add(part: pa.Table) -> pa.Table:
-        t = unpack(part["data"].to_pylist()).group_by("bin").aggregate([("target", "sum"), ("every", "sum")])
-        data = pack(bin=t["bin"].to_numpy(), target=t["target_sum"].to_numpy(), every=t["every_sum"].to_numpy())
-        return pa.table({"slice": pa.array([part["slice"][0].as_py()], pa.int32()), "data": [data]})
-
-    schema = "slice int, data binary"
-    total = np.zeros((2, bins), np.int64)
-    for row in docs.select("text", "target").mapInArrow(tidy(count), schema).groupBy("slice").applyInArrow(add, schema).collect():
-        t = unpack([bytes(row["data"])])
-        total[:, t["bin"].to_numpy()] = t["target"].to_numpy(), t["every"].to_numpy()
-    return Models(vocabulary, total[:, : len(vocabulary) + 2], total[:, len(vocabulary) + 2 :])
-
-
-def score_documents(docs: DataFrame, models: Models) -> DataFrame:
+        loss = -np.log(share * seen[:, self.start + 1 :] / np.maximum(after, 1) + (1 - share) * alone)
+        sums = np.concatenate([np.zeros((2, 1)), np.cumsum(loss[:, self.pair], axis=1)], axis=1)
+        ends = np.cumsum(self.counts)
+        return (sums[:, ends] - sums[:, ends - self.counts]) / np.maximum(self.counts, 1)
+
+
+def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of about ``BLOCK_WORDS`` words; A-Z count as lower case."""
+
+    def block() -> pa.RecordBatch:
+        words, text = np.unique(np.concatenate([x for x, _ in held]), return_inverse=True)
+        docs = pa.Table.from_batches([x for _, x in held]).combine_chunks()
+        data = pack(**{k: docs[k].combine_chunks() for k in docs.column_names}), pack(word=words), pack(word=text.astype(np.int32))
+        return pa.RecordBatch.from_pydict({k: pa.array([x], pa.binary()) for k, x in zip(("docs", "words", "text"), data, strict=True)})
+
+    held, size = [], 0
+    for batch in slices(batches):
+        values, counts = word_units([x.lower() for x in utf8(batch.column("text"))])
+        columns = {"doc_id": batch.column("doc_id"), "n_tokens": pa.array(counts)} | {k: pc.fill_null(batch.column(k), False) for k in ("target", "counted")}
+        held.append((values, pa.RecordBatch.from_pydict(columns)))
+        size += len(values)
+        if size >= BLOCK_WORDS:
+            yield block()
+            held, size = [], 0
+    if held:
+        yield block()
+
+
+def add_up(part: pa.Table) -> pa.Table:
+    """For each block the sums over all blocks of the keys it sent, and the shard's number of words and distinct words."""
+    sent = [unpack([x]) for x in part["data"].to_pylist()]
+    t = pa.concat_tables(sent)
+    keys, which = np.unique(t["key"].to_numpy(), return_inverse=True)
+    sums = [np.bincount(which, t[k].to_numpy(), len(keys)).astype(np.int64) for k in ("target", "counted")]
+    words = (keys & IS_WORD) == IS_WORD
+    totals = {"target": sums[0][words].sum(), "counted": sums[1][words].sum(), "distinct": (sums[1][words] > 0).sum()}
+    own = np.split(which, np.cumsum([len(x) for x in sent])[:-1])
+    data = [pack(target=sums[0][x], counted=sums[1][x]) for x in own]
+    return pa.table({"block": part["block"], "shard": part["shard"], "data": pa.array(data, pa.binary())} | {k: pa.array([x] * len(own), pa.int64()) for k, x in totals.items()})
+
+
+def score_documents(docs: DataFrame) -> DataFrame:
     """doc_id, n_tokens, both losses per token, and their difference: below 0 for texts that are like the target.
 
-    A text without words (or null) has null losses and a null difference.
+    ``docs`` has doc_id, text and target: true for the documents of the target model.  Where
+    it has a column counted, only documents for which that is true count in the models;
+    the others are scored all the same.  A text without words (or null) has null losses and
+    a null difference.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            word, before, counts = tokens(utf8(batch.column("text")), models.vocabulary)
-            sums = np.concatenate([np.zeros((2, 1)), np.cumsum(models.losses(word, before), axis=1)], axis=1)
-            ends = np.cumsum(counts)
-            target, every = (sums[:, ends] - sums[:, ends - counts]) / np.maximum(counts, 1)
-            none = counts == 0
-            columns = [batch.column("doc_id"), pa.array(counts), *(pa.array(x, mask=none) for x in (target, every, target - every))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "target_loss", "background_loss", "difference"])
-
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return docs.mapInArrow(tidy(run), "doc_id long, n_tokens long, target_loss double, background_loss double, difference double")
+    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = F.col("counted") if "counted" in docs.columns else F.lit(True)
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", (F.col("target") & counted).alias("target"), counted.alias("counted"))
+    numbered = docs.mapInArrow(tidy(number_words), "docs binary, words binary, text binary")
+    blocks = stage(numbered.withColumn("block", F.monotonically_increasing_id()), "numbered-words")
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                x = Block(*(batch.column(k)[row].as_py() for k in ("docs", "words", "text")))
+                order, ends = x.by_shard(shards)
+                target, every = x.count("target"), x.count("counted")
+                # Every shard hears from every block, since each block needs all shards' totals.
+                data = [pack(key=x.keys[i], target=target[i], counted=every[i]) for i in np.split(order, ends[:-1])]
+                yield pa.RecordBatch.from_pydict({"shard": pa.array(range(shards), pa.int32()), "block": pa.array([batch.column("block")[row].as_py()] * shards, pa.int64()), "data": pa.array(data, pa.binary())})
+
+    def score(sums: pa.Table, own: pa.Table) -> pa.Table:
+        x = Block(*(own[k][0].as_py() for k in ("docs", "words", "text")))
+        sums = sums.sort_by("shard")
+        found, seen = unpack(sums["data"].to_pylist()), np.empty((2, len(x.keys)), np.int64)
+        seen[:, x.by_shard(shards)[0]] = found["target"].to_numpy(), found["counted"].to_numpy()
+        total = np.array([pc.sum(sums[k]).as_py() for k in ("target", "counted")])
+        target, every = x.losses(seen, total, pc.sum(sums["distinct"]).as_py())
+        losses = {k: pa.array(v, mask=x.counts == 0) for k, v in (("target_loss", target), ("background_loss", every), ("difference", target - every))}
+        return pa.table({"doc_id": x.docs["doc_id"], "n_tokens": x.docs["n_tokens"]} | losses)
+
+    sent = blocks.mapInArrow(tidy(send), "shard int, block long, data binary")
+    sums = sent.groupBy("shard").applyInArrow(tidy_group(add_up), "block long, shard int, data binary, target long, counted long, distinct long")
+    schema = "doc_id long, n_tokens long, target_loss double, background_loss double, difference double"
+    return sums.groupBy("block").cogroup(blocks.groupBy("block")).applyInArrow(tidy_cogroup(score), schema)
 
 
 def target_likeness(spark, root: str) -> DataFrame:
     """Cross-entropy difference of each document; the target is all documents labelled good and not toxic."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     good = spark.read.parquet(f"{root}/labels.parquet").filter("quality = 1 AND toxic = 0").select("doc_id").distinct().withColumn("target", F.lit(True))
-    models = train_models(docs.join(good, "doc_id", "left"), frequent_words(docs))
-    return score_documents(docs, models)
+    return score_documents(docs.join(good, "doc_id", "left"))
