@@ -13,13 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.blocks import gather, slices, tidy, utf8
 from ledgerspark.llm.shared_passages import find_words, mix, rolling, word_hashes
 
-TRAINING_ROWS = 600
+TRAINING_ROWS = 300  # for each language
 TRAINING_CHARS = 20_000
 FEATURE_BITS = 17
 GRAMS = (2, 3, 4)
@@ -129,14 +129,18 @@ def fit(texts: list[bytes], language: list[str]) -> Model:
 
 
 def train_language_model(docs: DataFrame, rows: int = TRAINING_ROWS, chars: int = TRAINING_CHARS) -> Model | None:
-    """A model of the ``lang`` values of ``docs``, from ``rows`` labelled texts of at most ``chars`` characters.
+    """A model of the ``lang`` values of ``docs``, from ``rows`` distinct texts of each, of at most ``chars`` characters.
 
-    The rows are picked by a hash of their text, so the same table gives the same model.
-    None where no text has a label.
+    Copies of a text count once, and a rare language gets as many rows as a common one if it
+    has them.  The rows are picked by a hash of their text, so the same table gives the same
+    model.  None where no text has a label.
     """
-    usable = docs.filter(F.col("lang").isNotNull() & has_letter() & (F.length("text") <= chars)).select("text", "lang")
-    sample = usable.orderBy(F.xxhash64("text"), "text", "lang").limit(rows).collect()
-    return fit([x["text"].encode() for x in sample], [x["lang"] for x in sample]) if sample else None
+    usable = docs.filter(F.col("lang").isNotNull() & has_letter() & (F.length("text") <= chars)).select("text", "lang", F.xxhash64("text").alias("hash"))
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    picked = usable.select("lang", "hash").distinct().withColumn("nth", nth).filter(F.col("nth") <= rows).drop("nth")
+    texts = usable.join(F.broadcast(picked), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text"))
+    sample = sorted((x["hash"], x["lang"], x["text"]) for x in texts.collect())
+    return fit([text.encode() for _, _, text in sample], [lang for _, lang, _ in sample]) if sample else None
 
 
 def has_letter() -> Column:

@@ -32,6 +32,13 @@ def test_predictions(spark):
     assert {r["lang_pred"] for r in identify_language(odd, train_language_model(table.limit(0))).collect()} == {"und"}
 
 
+def test_copies_and_rare_languages_in_the_training_rows(spark):
+    rng = random.Random(3)
+    texts = [(sentence(rng, lang, 20), lang) for lang, n in (("aa", 40), ("bb", 40), ("cc", 1)) for _ in range(n)]
+    table = spark.createDataFrame(texts, "text string, lang string").selectExpr("text", "lang", "explode(sequence(1, if(lang = 'cc', 1, 30)))")
+    assert train_language_model(table, rows=4).languages == ["aa", "bb", "cc"]
+
+
 def test_marginals_match_the_sum_over_all_paths():
     rng = np.random.default_rng(4)
     x = Chains.of([b"ab cd ab ef"])
