@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from ledgerspark.llm import benchmark_leaks, byte_bpe, language_id, simhash_dedup, suffix_dedup
 from ledgerspark.session import discard, work_path
 
-LEAST_LANGUAGE_SCORE = 0.5
+LEAST_CERTAINTY = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that are mostly in one of the languages the labelled documents have."""
+    """Documents whose words are in languages that the labelled documents have, be it one or several."""
     model = language_id.train_language_model(docs.filter(~language_id.held_out()))
     found = language_id.identify_language(docs, model)
-    return found.filter((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
+    return found.filter((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("certainty") >= LEAST_CERTAINTY)).select(docs.columns)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -148,21 +148,22 @@ def has_letter() -> Column:
 
 
 def identify_language(docs: DataFrame, model: Model | None) -> DataFrame:
-    """``docs`` with lang_pred, score and lang_spans.
+    """``docs`` with lang_pred, score, certainty and lang_spans.
 
-    score is the mean probability of lang_pred over the text's words.  lang_spans are the
+    score is the mean probability of lang_pred over the text's words; certainty is the mean
+    of each word's highest probability, which is high for mixed texts too.  lang_spans are the
     stretches of words in one language: start, end and lang.  A text that is null or has no
-    letter is ``und`` with a score of 0 and no spans, as is every text without a model.
+    letter is ``und`` with a score and certainty of 0 and no spans, as is every text without a model.
     Columns of these names are replaced, others pass through.
     """
-    docs = docs.drop("lang_pred", "score", "lang_spans").withColumn("lang_pred", F.when(~has_letter() | F.lit(model is None), UNKNOWN))
-    schema = docs.withColumns({"score": F.lit(0.0), "lang_spans": F.expr("cast(null as array<struct<start: int, end: int, lang: string>>)")}).schema
+    docs = docs.drop("lang_pred", "score", "certainty", "lang_spans").withColumn("lang_pred", F.when(~has_letter() | F.lit(model is None), UNKNOWN))
+    schema = docs.withColumns({"score": F.lit(0.0), "certainty": F.lit(0.0), "lang_spans": F.expr("cast(null as array<struct<start: int, end: int, lang: string>>)")}).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             live = batch.column("lang_pred").is_null().to_numpy(zero_copy_only=False)
             texts = [x if ok else b"" for x, ok in zip(utf8(batch.column("text")), live, strict=True)]
-            best, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+            best, score, certainty = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), np.zeros(len(texts))
             ends, spans = np.zeros(len(texts) + 1, np.int32), pa.array([], pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())]))
             if live.any():
                 x = Chains.of(texts)
@@ -170,12 +171,13 @@ def identify_language(docs: DataFrame, model: Model | None) -> DataFrame:
                 first = np.cumsum(x.counts) - x.counts
                 mean = np.add.reduceat(chance, first[live]) / x.counts[live, None]
                 best[live], score[live] = np.array(model.languages, object)[mean.argmax(axis=1)], np.clip(mean.max(axis=1), 0, 1)
+                certainty[live] = np.clip(np.add.reduceat(chance.max(axis=1), first[live]) / x.counts[live], 0, 1)
                 text, word = np.repeat(np.arange(len(texts)), x.counts), chance.argmax(axis=1)
                 new = np.flatnonzero(np.concatenate([[True], (word[1:] != word[:-1]) | (text[1:] != text[:-1])]))
                 start, end = new - first[text[new]], np.append(new[1:], len(word)) - first[text[new]]
                 spans = pa.StructArray.from_arrays([pa.array(start, pa.int32()), pa.array(end, pa.int32()), pa.array(model.languages).take(pa.array(word[new]))], ["start", "end", "lang"])
                 ends = np.searchsorted(text[new], np.arange(len(texts) + 1)).astype(np.int32)
-            columns = dict(zip(batch.schema.names, batch.columns, strict=True)) | {"lang_pred": pa.array(best, pa.string()), "score": pa.array(score), "lang_spans": pa.ListArray.from_arrays(ends, spans)}
+            columns = dict(zip(batch.schema.names, batch.columns, strict=True)) | {"lang_pred": pa.array(best, pa.string()), "score": pa.array(score), "certainty": pa.array(certainty), "lang_spans": pa.ListArray.from_arrays(ends, spans)}
             yield pa.RecordBatch.from_pydict(columns)
 
     return docs.mapInArrow(tidy(run), schema)

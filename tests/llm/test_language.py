@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 
+from corpus_pipeline import known_language
 from ledgerspark.llm.language_id import Chains, Model, identify_language, train_language_model
 
 SYLLABLES = {"aa": ["ka", "to", "ri", "mu"], "bb": ["sch", "ung", "ber", "ein"], "cc": ["ño", "ció", "las", "rra"]}
@@ -39,6 +40,16 @@ def test_copies_and_rare_languages_in_the_training_rows(spark):
     assert train_language_model(table, rows=4).languages == ["aa", "bb", "cc"]
 
 
+def test_mixed_texts_are_kept_and_unknown_ones_are_not(spark):
+    rng = random.Random(5)
+    rows = [(i, sentence(rng, lang, 40), lang) for i, lang in enumerate(itertools.islice(itertools.cycle(SYLLABLES), 150))]
+    rows += [(1000, " ".join(sentence(rng, lang, 40) for lang in SYLLABLES), None), (1001, "жш гю " * 20, None), (1002, "12", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = known_language(spark, table, "")
+    assert kept.columns == table.columns
+    assert {r["doc_id"] for r in kept.collect()} == {*range(150), 1000}
+
+
 def test_marginals_match_the_sum_over_all_paths():
     rng = np.random.default_rng(4)
     x = Chains.of([b"ab cd ab ef"])
