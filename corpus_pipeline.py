@@ -23,9 +23,10 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
+    """The document with the smallest id of each near-duplicate group, and one row where a table repeats it."""
     groups = simhash_dedup.near_duplicate_groups(docs)
-    return docs.join(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    return kept.dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import xxhash
 
+from corpus_pipeline import one_of_near_duplicates
 from ledgerspark.llm.components import connected_components
 from ledgerspark.llm.simhash_dedup import anchor_points, fingerprint, links, near_duplicate_groups
 
@@ -82,3 +83,10 @@ def test_components_of_a_long_path(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_repeated_rows_are_kept_once(spark):
+    text = " ".join(f"made-up{i}" for i in range(60))
+    rows = [(1, text), (1, text), (2, text), (3, "another text"), (3, "another text")]
+    kept = one_of_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
