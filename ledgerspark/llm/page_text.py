@@ -32,6 +32,8 @@ IMPLIED_ENDS = {
     "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "body": ({"head"}, set()),
 }
+# All that a head may hold; anything else ends it.
+IN_HEAD = {"base", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 SCOPES = {"table", "td", "th", "caption", "html", "button", "object"}
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
@@ -69,7 +71,13 @@ class TreeBuilder(HTMLParser):
             if self.open[i].tag in stop:
                 return
 
+    def end_head(self) -> None:
+        if self.open[-1].tag == "head":
+            self.end({"head"}, set())
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag in BLOCKS:
             self.end({"p"}, SCOPES)
         if tag in IMPLIED_ENDS:
@@ -87,6 +95,8 @@ class TreeBuilder(HTMLParser):
         self.end({tag}, {"table"} if tag not in {"table", "body", "html"} else set())
 
     def handle_data(self, data: str) -> None:
+        if SPACE.sub("", data):
+            self.end_head()
         self.open[-1].children.append(data)
 
 

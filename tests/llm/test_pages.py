@@ -11,6 +11,7 @@ from ledgerspark.llm.web_archives import convert_arc, digest, parse_arc, read_wa
 PAGES = {
     "<p>One<p>two <b>bold</b>\n text<div>three</div>four": "One\n\ntwo bold text\n\nthree\nfour",
     "<head><title>t</title><style>x</style></head><body>a<script>b</script><p hidden>c</p><p style='display: none'>d</p>e": "ae",
+    "<html><head><title>t</title><p>Text": "Text", "<head>\n<meta name=a><title>t</title>\n<script>b</script>\nText <b>c</b>": "Text c",
     "<ul><li>a<li>b<ol start=3><li>c<li>d</ol><li>e</ul>f": "  - a\n  - b\n     3. c\n     4. d\n  - e\n\nf",
     "<table><tr><th>Name<th>N<tr><td>long name<td>1<tr><td>x<td>22</table>": "Name       N\nlong name  1\nx          22",
     "a<br>b &amp; c&nbsp;d<pre>  x\n    y</pre>": "a\nb & c\xa0d\n\n  x\n    y",
