@@ -202,6 +202,17 @@ def mart_incremental_refresh(spark: SparkSession, root: str,
     return L.incremental_refresh(spark, ledger, mart, since)
 
 
+def stored_pl_totals(spark: SparkSession, root: str,
+                     since: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """The mart's monthly P&L totals, after a load up to ``since`` and a refresh of later lines."""
+    ledger = read_ledger(spark, root)
+    mart = work_path(spark, "mart")
+    early = ledger.journal.where(F.col("loaded_at") <= F.lit(since))
+    L.full_load(spark, ledger, mart, journal=early)
+    L.incremental_refresh(spark, ledger, mart, since)
+    return S.pl_totals(spark, mart)
+
+
 def pl_as_of_load(spark: SparkSession, root: str,
                   cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Monthly actual EBIT known at ``cutoff`` against EBIT known now, from one scan."""

@@ -8,6 +8,7 @@ inside quoted fields.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,13 +70,21 @@ def check_files(table: DataFrame, name: str) -> None:
 
 @dataclass(frozen=True)
 class Ledger:
-    """The journal with the master data it is reported against."""
+    """The journal with the master data it is reported against.
+
+    ``read`` reads the tables once more, with the files that arrived since; a ledger made
+    from given tables has none.
+    """
 
     journal: DataFrame
     accounts: DataFrame
     cost_centers: DataFrame
     products: DataFrame
     allocation_rules: DataFrame
+    read: Callable[[], Ledger] | None = None
+
+    def read_again(self) -> Ledger:
+        return self.read() if self.read else self
 
 
 def read_ledger(spark: SparkSession, root: str) -> Ledger:
@@ -85,6 +94,7 @@ def read_ledger(spark: SparkSession, root: str) -> Ledger:
         cost_centers=read_table(spark, root, "cost_centers"),
         products=read_table(spark, root, "products"),
         allocation_rules=read_table(spark, root, "allocation_rules"),
+        read=lambda: read_ledger(spark, root),
     )
 
 
