@@ -20,6 +20,7 @@ from ledgerspark.operators import planning as P
 from ledgerspark.operators import quality as Q
 from ledgerspark.operators import repair as R
 from ledgerspark.operators.allocation import allocate
+from ledgerspark.operators.deliveries import delivery_checks as checks_by_delivery
 from ledgerspark.operators.ingest import (annotate, clean_lines, column_check,
                                           duplicate_deliveries, quarantine_summary)
 from ledgerspark.operators.mart import (dimensions, fact_rows, pl_cells, pl_view,
@@ -130,6 +131,13 @@ def check_report(spark: SparkSession, root: str) -> DataFrame:
     return run_checks(spark, root, fail=False)
 
 
+def delivery_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Record the state of each delivery, then report every check after each of them."""
+    states = L.record_deliveries(spark, read_table(spark, root, "journal"), work_path(spark, "delivery-states"))
+    return checks_by_delivery(states, read_table(spark, root, "margin_targets"),
+                              read_table(spark, root, "control_totals"), SOURCE_FIGURES)
+
+
 # ---------------------------------------------------------------- mart
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators import dimensions as D
 from ledgerspark.operators.allocation import OVERHEAD_PRODUCT, distinct_rules
+from ledgerspark.operators.deliveries import STATE_SCHEMA, delivery_states
 from ledgerspark.operators.ingest import annotate, clean_lines
 from ledgerspark.operators.mart import (FACT_COLUMNS, Dimensions, dimensions, fact_rows,
                                         fact_table, pl_cells)
@@ -359,3 +360,18 @@ def ingest(spark: SparkSession, journal: DataFrame, out_dir: str) -> DataFrame:
     check_files(journal, "journal")
     annotate(journal).write.mode("errorifexists").partitionBy("status").parquet(out_dir)
     return spark.read.parquet(out_dir)
+
+
+def record_deliveries(spark: SparkSession, journal: DataFrame, path: str) -> DataFrame:
+    """Add the check states of new deliveries to the table at ``path``; returns all states.
+
+    Give it the lines of the new files.  Deliveries that have a state already are left out, so
+    a rerun adds nothing twice.  A file without a declared column is an error.
+    """
+    check_files(journal, "journal")
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target):
+        known = spark.read.schema(STATE_SCHEMA).parquet(path).select("source_file").distinct()
+        journal = journal.join(known, "source_file", "left_anti")
+    delivery_states(journal).write.mode("append").parquet(path)
+    return spark.read.schema(STATE_SCHEMA).parquet(path)

@@ -9,6 +9,7 @@ inside quoted fields.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ from pyspark.sql import types as T
 from ledgerspark.sources import schemas
 
 
+FOOTERS_AT_ONCE = 32
+
+
 class SchemaMismatch(ValueError):
     """A table's stored schema differs from its declaration."""
 
@@ -61,11 +65,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def check_files(table: DataFrame, name: str) -> None:
     """Raise ``SchemaMismatch`` if any of the table's files lacks a declared column or has another type.
 
-    A reader fills a column that one file lacks with nulls, so each file's own footer is read.
+    A reader fills a column that one file lacks with nulls, so each file's own footer is read,
+    many at a time.  The error names every file that differs.
     """
     spark = table.sparkSession
-    for path in table.inputFiles():
-        check_schema(spark.read.parquet(path).schema, schemas.TABLES[name], f"{name} ({path})")
+
+    def problem(path: str) -> str | None:
+        try:
+            check_schema(spark.read.parquet(path).schema, schemas.TABLES[name], f"{name} ({path})")
+        except SchemaMismatch as mismatch:
+            return str(mismatch)
+        return None
+
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        problems = list(filter(None, pool.map(problem, table.inputFiles())))
+    if problems:
+        raise SchemaMismatch("\n".join(problems))
 
 
 @dataclass(frozen=True)
