@@ -1091,3 +1091,46 @@ FROM a"""
 
 ORACLES["year_end_forecast"] = YEAR_END_FORECAST_SQL
 ORACLES["planning_round"] = PLANNING_ROUND_SQL
+
+STORED_PL_TOTALS_SQL = BASE + """
+SELECT year, month, scenario_id, account_id, costcenter_id, product_id, pl_line, account_category, area,
+       margin_class, cost_type_id, CAST(sum(signed_amount) AS DECIMAL(38,6)) AS total, count(*) AS fact_rows
+FROM pl GROUP BY ALL"""
+
+UNUSUAL_POSTINGS_SQL = "WITH " + CLEAN_LINES + """,
+lines AS (SELECT * FROM clean WHERE scenario_id = 'Ist' AND amount > 0),
+quartiles AS (
+  SELECT account_id, quantile_cont(CAST(amount AS DOUBLE), 0.25) AS q1,
+         quantile_cont(CAST(amount AS DOUBLE), 0.5) AS usual, quantile_cont(CAST(amount AS DOUBLE), 0.75) AS q3
+  FROM lines GROUP BY account_id)
+SELECT lines.*, usual, amount / usual AS times_usual
+FROM lines JOIN quartiles USING (account_id)
+WHERE amount > q3 * (q3 / q1) ** 2 OR amount < q1 / (q3 / q1) ** 2"""
+
+LATE_POSTING_ESTIMATE_SQL = BASE + """,
+lines AS (
+  SELECT pl_line, year, month, signed_amount, loaded_at < TIMESTAMP '2024-07-01' AS known,
+         (2024 - year) * 12 + 6 - month AS age,
+         greatest((year(loaded_at) - year) * 12 + month(loaded_at) - month, 0) AS delay
+  FROM pl WHERE scenario_id = 'Ist'),
+ages AS (SELECT d FROM range(0, 41) t(d)),
+growth AS (
+  SELECT pl_line, d,
+         coalesce(CAST(sum(signed_amount) FILTER (delay <= d + 1) AS DOUBLE)
+                  / nullif(CAST(sum(signed_amount) FILTER (delay <= d) AS DOUBLE), 0), 1) AS growth
+  FROM lines JOIN ages ON age > d WHERE known GROUP BY pl_line, d),
+months AS (
+  SELECT year, month, pl_line, age, CAST(sum(signed_amount) FILTER (known) AS DECIMAL(38,6)) AS booked,
+         CAST(sum(signed_amount) AS DECIMAL(38,6)) AS actual
+  FROM lines WHERE age >= 1 GROUP BY ALL HAVING bool_or(known)),
+raised AS (
+  SELECT m.*, booked * coalesce((SELECT product(growth) FROM growth g WHERE g.pl_line = m.pl_line AND g.d >= m.age), 1) AS expected
+  FROM months m)
+SELECT year, month, pl_line, booked, expected, CAST(booked AS DOUBLE) / nullif(expected, 0) AS completeness, actual
+FROM raised"""
+
+ORACLES |= {
+    "stored_pl_totals": STORED_PL_TOTALS_SQL,
+    "unusual_postings": UNUSUAL_POSTINGS_SQL,
+    "late_posting_estimate": LATE_POSTING_ESTIMATE_SQL,
+}

@@ -23,10 +23,13 @@ from ledgerspark.operators.allocation import allocate
 from ledgerspark.operators.deliveries import delivery_checks as checks_by_delivery
 from ledgerspark.operators.ingest import (annotate, clean_lines, column_check,
                                           duplicate_deliveries, quarantine_summary)
+from ledgerspark.operators.lateness import late_posting_estimate as late_estimate
 from ledgerspark.operators.mart import (dimensions, fact_rows, pl_cells, pl_view,
                                         reference_check)
+from ledgerspark.operators.outliers import unusual_postings as unusual_lines
 from ledgerspark.plans import load as L
 from ledgerspark.plans import mart_store as S
+from ledgerspark.plans.mart_diff import run_diff
 from ledgerspark.plans.mart_reports import area_lines
 from ledgerspark.plans.sql_access import query_mart
 from ledgerspark.session import discard, stage, work_path
@@ -365,6 +368,25 @@ def repaired_journal(spark: SparkSession, root: str) -> DataFrame:
                  "repaired-journal")
 
 
+def mart_run_diff(spark: SparkSession, root: str) -> DataFrame:
+    """What repairing the journal changes in the mart: one load as delivered, one from the repaired rows."""
+    ledger, mart = read_ledger(spark, root), work_path(spark, "mart")
+    L.full_load(spark, ledger, mart)
+    before = S.current_run(spark, mart)
+    L.full_load(spark, ledger, mart, journal=repaired_journal(spark, root).select(JOURNAL_COLUMNS))
+    return run_diff(spark, (mart, before), (mart, S.current_run(spark, mart)))
+
+
+def late_posting_estimate(spark: SparkSession, root: str,
+                          close: dt.date = DEFAULT_CUTOFF.date()) -> DataFrame:
+    ledger = read_ledger(spark, root)
+    return late_estimate(ledger, dimensions(ledger), close)
+
+
+def unusual_postings(spark: SparkSession, root: str, width: float = 2) -> DataFrame:
+    return unusual_lines(read_table(spark, root, "journal"), width)
+
+
 def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Where every delivered amount went, from one scan of the journal."""
     ledger = read_ledger(spark, root)

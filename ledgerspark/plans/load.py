@@ -112,7 +112,11 @@ def _write_fact(fact: DataFrame, run_dir: str, run_id: str) -> DataFrame:
     (fact.write.mode("errorifexists")
      .partitionBy("year", "month").parquet(f"{run_dir}/{S.FACT}"))
     written = fact.sparkSession.read.schema(S.FACT_SCHEMA).parquet(f"{run_dir}/{S.FACT}")
+    # Two sums of 31 bits each tell whether a cell has the same dates and amounts, in any order.
+    digest = F.xxhash64("date_key", "amount")
     totals = written.groupBy(*S.TOTAL_KEYS).agg(
+        F.sum(digest.bitwiseAND(0x7FFFFFFF)).alias("check_low"),
+        F.sum(F.shiftrightunsigned(digest, 33)).alias("check_high"),
         F.sum("amount").cast("decimal(38,6)").alias("raw_amount"), F.count(F.lit(1)).alias("rows"),
         F.max("date_key").alias("last_key"), F.max("journal_key").alias("max_key"))
     totals.write.mode("errorifexists").parquet(f"{run_dir}/{S.TOTALS}")

@@ -47,6 +47,8 @@ JOBS = {
     "kpi_labels": A.kpi_labels, "cost_center_ytd": A.cost_center_ytd,
     "pl_statement": A.pl_statement, "mart_incremental_refresh": J.mart_incremental_refresh,
     "ledger_adjust_and_verify": J.ledger_adjust_and_verify,
+    "stored_pl_totals": J.stored_pl_totals, "unusual_postings": J.unusual_postings,
+    "late_posting_estimate": J.late_posting_estimate,
     "year_end_forecast": J.year_end_forecast, "planning_round": J.planning_round,
 }
 
