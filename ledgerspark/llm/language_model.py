@@ -8,11 +8,13 @@ Every word and every pair of neighbours has its own count, so the models grow wi
 corpus and no machine holds them whole.  Documents are written as blocks of numbered words;
 each block sends its own counts of words and pairs to the shards they belong to, a shard
 adds up what all blocks have, and each block gets back the sums of what it asked for.
+Blocks are stored by number, in buckets, so neither they nor the texts are ever shuffled.
 Words and pairs are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm.blocks import pack, slices, tidy, tidy_cogroup, tidy_group, unpack, utf8
 from ledgerspark.llm.shared_passages import BASE, mix, word_units
-from ledgerspark.session import stage
+from ledgerspark.session import work_path
 
 BLOCK_WORDS = 1 << 21
 PAIR_SHARE = 0.6
@@ -50,9 +52,8 @@ class Block:
         shard = ((self.keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
         return np.argsort(shard, kind="stable"), np.cumsum(np.bincount(shard, minlength=shards))
 
-    def count(self, column: str) -> np.ndarray:
-        """How often each key stands in the documents for which ``column`` is true."""
-        chosen = self.docs[column].to_numpy()
+    def count(self, chosen: np.ndarray) -> np.ndarray:
+        """How often each key stands in the documents that are ``chosen``."""
         inside = np.repeat(chosen, self.counts)
         pairs = np.bincount(self.pair[inside], minlength=len(self.first))
         return np.concatenate([np.bincount(self.word[inside], minlength=self.start), [(chosen & (self.counts > 0)).sum()], pairs])
@@ -78,12 +79,13 @@ def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, text = np.unique(np.concatenate([x for x, _ in held]), return_inverse=True)
         docs = pa.Table.from_batches([x for _, x in held]).combine_chunks()
         data = pack(**{k: docs[k].combine_chunks() for k in docs.column_names}), pack(word=words), pack(word=text.astype(np.int32))
-        return pa.RecordBatch.from_pydict({k: pa.array([x], pa.binary()) for k, x in zip(("docs", "words", "text"), data, strict=True)})
+        ids = pa.array([docs["doc_id"].to_pylist()], pa.list_(pa.int64()))
+        return pa.RecordBatch.from_pydict({"ids": ids} | {k: pa.array([x], pa.binary()) for k, x in zip(("docs", "words", "text"), data, strict=True)})
 
     held, size = [], 0
     for batch in slices(batches):
         values, counts = word_units([x.lower() for x in utf8(batch.column("text"))])
-        columns = {"doc_id": batch.column("doc_id"), "n_tokens": pa.array(counts)} | {k: pc.fill_null(batch.column(k), False) for k in ("target", "counted")}
+        columns = {"doc_id": batch.column("doc_id"), "n_tokens": pa.array(counts), "counted": pc.fill_null(batch.column("counted"), False)}
         held.append((values, pa.RecordBatch.from_pydict(columns)))
         size += len(values)
         if size >= BLOCK_WORDS:
@@ -106,29 +108,41 @@ def add_up(part: pa.Table) -> pa.Table:
     return pa.table({"block": part["block"], "shard": part["shard"], "data": pa.array(data, pa.binary())} | {k: pa.array([x] * len(own), pa.int64()) for k, x in totals.items()})
 
 
-def score_documents(docs: DataFrame) -> DataFrame:
+def store_blocks(numbered: DataFrame, buckets: int) -> DataFrame:
+    """The blocks as a written table that is bucketed by their numbers."""
+    spark, name = numbered.sparkSession, f"numbered_words_{uuid.uuid4().hex}"
+    blocks = numbered.withColumn("block", F.monotonically_increasing_id())
+    blocks.write.bucketBy(buckets, "block").option("path", work_path(spark, "numbered-words")).saveAsTable(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only the name: the files stay and are read later
+    return stored
+
+
+def score_documents(docs: DataFrame, targets: DataFrame) -> DataFrame:
     """doc_id, n_tokens, both losses per token, and their difference: below 0 for texts that are like the target.
 
-    ``docs`` has doc_id, text and target: true for the documents of the target model.  Where
-    it has a column counted, only documents for which that is true count in the models;
+    ``docs`` has doc_id and text, ``targets`` the doc_id of the documents of the target model.
+    Where docs has a column counted, only documents for which that is true count in the models;
     the others are scored all the same.  A text without words (or null) has null losses and
     a null difference.
     """
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counted = F.col("counted") if "counted" in docs.columns else F.lit(True)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", (F.col("target") & counted).alias("target"), counted.alias("counted"))
-    numbered = docs.mapInArrow(tidy(number_words), "docs binary, words binary, text binary")
-    blocks = stage(numbered.withColumn("block", F.monotonically_increasing_id()), "numbered-words")
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                x = Block(*(batch.column(k)[row].as_py() for k in ("docs", "words", "text")))
-                order, ends = x.by_shard(shards)
-                target, every = x.count("target"), x.count("counted")
-                # Every shard hears from every block, since each block needs all shards' totals.
-                data = [pack(key=x.keys[i], target=target[i], counted=every[i]) for i in np.split(order, ends[:-1])]
-                yield pa.RecordBatch.from_pydict({"shard": pa.array(range(shards), pa.int32()), "block": pa.array([batch.column("block")[row].as_py()] * shards, pa.int64()), "data": pa.array(data, pa.binary())})
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", counted.alias("counted"))
+    blocks = store_blocks(docs.mapInArrow(tidy(number_words), "ids array<long>, docs binary, words binary, text binary"), shards)
+    marked = blocks.select("block", F.explode("ids").alias("doc_id")).join(targets.select(F.col("doc_id").cast("long")), "doc_id", "left_semi")
+    marked = marked.groupBy(F.col("block").alias("of")).agg(F.collect_list("doc_id").alias("targets"))
+    blocks = blocks.select("block", "docs", "words", "text")
+
+    def send(marked: pa.Table, own: pa.Table) -> pa.Table:
+        x = Block(*(own[k][0].as_py() for k in ("docs", "words", "text")))
+        order, ends = x.by_shard(shards)
+        every = x.docs["counted"].to_numpy()
+        chosen = pc.is_in(x.docs["doc_id"], marked["targets"].combine_chunks().flatten()).to_numpy() if len(marked) else np.zeros(len(every), bool)
+        counts = {k: x.count(v).astype(np.int32) for k, v in (("target", every & chosen), ("counted", every))}
+        # Every shard hears from every block, since each block needs all shards' totals.
+        data = [pack(key=x.keys[i], **{k: v[i] for k, v in counts.items()}) for i in np.split(order, ends[:-1])]
+        return pa.table({"shard": pa.array(range(shards), pa.int32()), "block": pa.array([own["block"][0].as_py()] * shards, pa.int64()), "data": pa.array(data, pa.binary())})
 
     def score(sums: pa.Table, own: pa.Table) -> pa.Table:
         x = Block(*(own[k][0].as_py() for k in ("docs", "words", "text")))
@@ -140,7 +154,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         losses = {k: pa.array(v, mask=x.counts == 0) for k, v in (("target_loss", target), ("background_loss", every), ("difference", target - every))}
         return pa.table({"doc_id": x.docs["doc_id"], "n_tokens": x.docs["n_tokens"]} | losses)
 
-    sent = blocks.mapInArrow(tidy(send), "shard int, block long, data binary")
+    sent = marked.groupBy("of").cogroup(blocks.groupBy("block")).applyInArrow(tidy_cogroup(send), "shard int, block long, data binary")
     sums = sent.groupBy("shard").applyInArrow(tidy_group(add_up), "block long, shard int, data binary, target long, counted long, distinct long")
     schema = "doc_id long, n_tokens long, target_loss double, background_loss double, difference double"
     return sums.groupBy("block").cogroup(blocks.groupBy("block")).applyInArrow(tidy_cogroup(score), schema)
@@ -149,5 +163,4 @@ def score_documents(docs: DataFrame) -> DataFrame:
 def target_likeness(spark, root: str) -> DataFrame:
     """Cross-entropy difference of each document; the target is all documents labelled good and not toxic."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    good = spark.read.parquet(f"{root}/labels.parquet").filter("quality = 1 AND toxic = 0").select("doc_id").distinct().withColumn("target", F.lit(True))
-    return score_documents(docs.join(good, "doc_id", "left"))
+    return score_documents(docs, spark.read.parquet(f"{root}/labels.parquet").filter("quality = 1 AND toxic = 0"))

@@ -29,7 +29,7 @@ def test_losses(spark):
             total -= math.log(share * pairs[a, b] / max(before[a], 1) + (1 - share) * plain)
         return total / len(text)
 
-    for r in score_documents(docs).collect():
+    for r in score_documents(docs, docs.where("target")).collect():
         own = words[r["doc_id"]]
         assert r["n_tokens"] == len(own)
         if own:
@@ -44,12 +44,12 @@ def test_every_word_and_pair_has_its_own_count(spark):
     docs = spark.range(n).selectExpr("id AS doc_id", "concat('a', id, ' b', id) AS text", "id % 2 = 0 AS target")
     alone = (1 - PAIR_SHARE) * 2 / (2 * n + 2 * n + 1)
     expected = -(math.log(PAIR_SHARE / n + alone) + math.log(PAIR_SHARE + alone)) / 2
-    found = [r["background_loss"] for r in score_documents(docs).collect()]
+    found = [r["background_loss"] for r in score_documents(docs, docs.where("target")).collect()]
     assert len(found) == n and min(found) == pytest.approx(expected) and max(found) == pytest.approx(expected)
 
 
 def test_documents_outside_the_models_and_no_rows(spark):
     docs = spark.createDataFrame([(i, t, None, False) for i, t in enumerate(TEXTS)], "doc_id long, text string, target boolean, counted boolean")
-    found = score_documents(docs).collect()
+    found = score_documents(docs, docs.where("target")).collect()
     assert len(found) == len(TEXTS) and all(r["background_loss"] == (0 if r["n_tokens"] else None) for r in found)
-    assert score_documents(docs.limit(0)).count() == 0
+    assert score_documents(docs.limit(0), docs).count() == 0
