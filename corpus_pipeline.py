@@ -6,7 +6,7 @@ they came with.  The last one returns token ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import benchmark_leaks, byte_bpe, language_id, simhash_dedup, suffix_dedup
@@ -15,11 +15,27 @@ from ledgerspark.session import discard, work_path
 LEAST_CERTAINTY = 0.5
 
 
+def packed(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns that a stage uses, and all others in one, so that none can clash with those it adds."""
+    return docs.select(*used, F.struct("doc_id", *[c for c in docs.columns if c not in ("doc_id", *used)]).alias("others"))
+
+
+def unpacked(found: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` again, those in ``changed`` with new values."""
+    return found.select(*[changed.get(c, F.col("others").getField(c)).alias(c) for c in docs.columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose words are in languages that the labelled documents have, be it one or several."""
+    """Documents whose words are in languages that the labelled documents have, be it one or several.
+
+    Where no document has a label, there is no language to know, and all stay.
+    """
     model = language_id.train_language_model(docs.filter(~language_id.held_out()))
-    found = language_id.identify_language(docs, model)
-    return found.filter((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("certainty") >= LEAST_CERTAINTY)).select(docs.columns)
+    if model is None:
+        return docs
+    found = language_id.identify_language(packed(docs, "text"), model)
+    known = found.filter((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("certainty") >= LEAST_CERTAINTY))
+    return unpacked(known, docs, text=F.col("text"))
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -34,10 +50,13 @@ def no_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
     A cut may fall inside a character, whose other bytes are dropped then.
     """
-    cut = suffix_dedup.remove_repeated_passages(docs)
+    cut = suffix_dedup.remove_repeated_passages(packed(docs, "doc_id", "text"))
     text = F.when(F.size("spans") == 0, F.col("text")).otherwise(F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")))
     left = cut.withColumn("text", text).filter("size(spans) = 0 OR text RLIKE '[^ \\t\\n\\r]'")
-    return (left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else left).select(docs.columns)
+    changed = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return unpacked(left, docs, **changed)
 
 
 def no_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -710,7 +710,7 @@ VARIANCE_BRIDGE_SQL = BASE + f""",
 t AS (SELECT year, {_bud()} AS b, {_act()} AS a FROM pl GROUP BY year),
 l AS (SELECT year, pl_line, pl_sort, {_m(_sub(_act(), _bud()))} AS value FROM pl
       GROUP BY year, pl_line, pl_sort),
-r AS (SELECT l.*, t.b + sum(coalesce(value, 0)) OVER (PARTITION BY l.year ORDER BY pl_sort)
+r AS (SELECT l.*, coalesce(t.b, 0) + sum(coalesce(value, 0)) OVER (PARTITION BY l.year ORDER BY pl_sort)
              AS step_end FROM l JOIN t USING (year))
 SELECT year, 'Budget EBIT' AS step, CAST(0 AS SMALLINT) AS step_order, b AS value,
        {_m('0')} AS step_start, b AS step_end FROM t

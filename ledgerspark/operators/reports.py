@@ -159,7 +159,10 @@ def pl_statement(cells: DataFrame, dims: Dimensions) -> DataFrame:
 
 
 def variance_bridge(cells: DataFrame) -> DataFrame:
-    """Budget EBIT to actual EBIT through each P&L line's variance, per year."""
+    """Budget EBIT to actual EBIT through each P&L line's variance, per year.
+
+    The lines of a year without a budget start from zero.
+    """
     lines = cells.groupBy("year", "pl_line", "pl_sort").agg(
         sub(act(), bud()).cast(MONEY).alias("value"))
     totals = cells.groupBy("year").agg(bud().alias("bud_all"), act().alias("act_all"))
@@ -168,7 +171,7 @@ def variance_bridge(cells: DataFrame) -> DataFrame:
                                                                   Window.currentRow))
     lines = lines.join(totals, "year").select(
         "year", F.col("pl_line").alias("step"), F.col("pl_sort").cast("short").alias("step_order"),
-        "value", (F.col("bud_all") + running).cast(MONEY).alias("step_end"))
+        "value", (F.coalesce("bud_all", F.lit(0)) + running).cast(MONEY).alias("step_end"))
     lines = lines.withColumn(
         "step_start", (F.col("step_end") - F.coalesce("value", F.lit(0))).cast(MONEY))
     first = totals.select("year", F.lit("Budget EBIT").alias("step"),

@@ -15,6 +15,7 @@ from ledgerspark.operators import analytics as A
 from ledgerspark.operators import planning as P
 from ledgerspark.operators import quality as Q
 from ledgerspark.operators.mart import dimensions, pl_cells
+from ledgerspark.operators.reports import variance_bridge
 from ledgerspark.plans import ledger_jobs as J
 from ledgerspark.plans import load as L
 from ledgerspark.plans import mart_store as S
@@ -103,6 +104,12 @@ def test_report_from_the_mart_adds_up_to_the_cascade(spark, data_dir):
     assert sorted(map(tuple, by_line.collect())) == sorted(map(tuple, cascade.collect()))
 
 
+def test_bridge_of_a_year_without_budget_starts_from_zero(spark):
+    lg = ledger(spark, [line("2022-01-10", "4000", 100), line("2022-01-11", "6300", 30)])
+    rows = {r.step: (r.value, r.step_start, r.step_end) for r in variance_bridge(pl_cells(lg)).collect()}
+    assert rows == {"Budget EBIT": (None, 0, None), "Umsatz": (100, 0, 100), "OpEx": (-30, 100, 70), "Ist EBIT": (70, 0, 70)}
+
+
 def test_a_target_month_without_costs_keeps_its_amounts(spark):
     lines = ledger(spark, [line("2022-01-10", "4000", 100)]).journal
     targets = spark.createDataFrame([(2022, 1, D("0.1000"))], schemas.MARGIN_TARGETS)
