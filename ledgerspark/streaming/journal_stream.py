@@ -99,3 +99,10 @@ def read_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     return one.where(F.col("attempt") == F.lit(attempt)).select(
         "scenario_id", F.col("year").cast("short"), F.col("month").cast("short"),
         "account_id", "costcenter_id", "total", F.col("fact_rows").cast("long"))
+
+
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Quarantined lines with their reasons, each batch's once, however often it was replayed."""
+    written = spark.read.parquet(f"{out_dir}/quarantine")
+    one = written.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return written.join(one, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")

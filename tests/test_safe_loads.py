@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerspark.operators import analytics as A
 from ledgerspark.operators import planning as P
 from ledgerspark.operators import quality as Q
+from ledgerspark.operators.ingest import quarantined_lines
 from ledgerspark.operators.mart import dimensions, pl_cells
 from ledgerspark.operators.reports import variance_bridge
 from ledgerspark.plans import ledger_jobs as J
@@ -23,6 +24,7 @@ from ledgerspark.plans.mart_reports import area_lines
 from ledgerspark.session import checkpoint_root
 from ledgerspark.sources import schemas
 from ledgerspark.sources.tables import SchemaMismatch
+from ledgerspark.streaming.journal_stream import read_quarantine
 from tests.ledger_rows import ACCOUNTS, ledger, line
 
 UTC = dt.timezone.utc
@@ -81,6 +83,16 @@ def test_stream_reads_one_file_and_a_folder_of_files_alike(spark, data_dir):
     assert one == many and one
 
 
+def test_lines_of_a_replayed_batch_are_quarantined_once(spark):
+    bad = quarantined_lines(ledger(spark, [line("2021-01-10", "4000", None), line("2021-01-10", "5000", None)]).journal)
+    out = fresh()
+    for batch, attempt, lines in ((0, "b", bad), (0, "a", bad), (1, "c", bad.where("account_id = '4000'"))):
+        lines.write.parquet(f"{out}/quarantine/batch_id={batch}/attempt={attempt}")
+    found = read_quarantine(spark, out)
+    assert found.columns == bad.columns
+    assert sorted((r.account_id, r.reason) for r in found.collect()) == [("4000", "amount:null")] * 2 + [("5000", "amount:null")]
+
+
 def test_report_from_the_mart(spark):
     lg = ledger(spark, [
         line("2021-01-10", "4000", 80), line("2021-02-10", "4000", 90),
