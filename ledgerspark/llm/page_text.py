@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -35,18 +35,31 @@ IMPLIED_ENDS = {
 # All that a head may hold; anything else ends it.
 IN_HEAD = {"base", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 SCOPES = {"table", "td", "th", "caption", "html", "button", "object"}
+# Start tags that can't stand in a drawing and end it, unless they are in one of its parts that hold HTML.
+NOT_IN_SVG = {"b", "big", "blockquote", "body", "br", "center", "code", "dd", "div", "dl", "dt", "em", "embed", "h1", "h2", "h3", "h4", "h5", "h6", "head", "hr", "i", "img", "li", "listing", "menu", "meta", "nobr", "ol", "p", "pre", "ruby", "s", "small", "span", "strong", "strike", "sub", "sup", "table", "tt", "u", "ul", "var"}
+HTML_IN_SVG = {"foreignobject", "desc", "title"}
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
+WIDE_CELL = 60  # Longer cells don't widen their column.
+PADDING = 20  # A table that alignment would make longer than this many times its text isn't aligned.
+DEEPEST_LIST = 16  # Lists nested deeper are indented like this one.
+DEEPEST_TABLE = 16  # Rows of tables nested deeper are plain lines.
+
+
+def number(attributes: dict[str, str | None], name: str) -> int:
+    text = attributes.get(name) or ""
+    return int(text) if re.fullmatch(r"-?[0-9]{1,9}", text) else 1
 
 
 class Node:
-    __slots__ = ("tag", "hidden", "start", "children")
+    __slots__ = ("tag", "hidden", "start", "columns", "rows", "children")
 
     def __init__(self, tag: str, attributes: dict[str, str | None]) -> None:
         self.tag = tag
         self.hidden = tag in HIDDEN or "hidden" in attributes or bool(INVISIBLE.search(attributes.get("style") or "")) or (tag == "input")
-        start = attributes.get("start") or ""
-        self.start = int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1
+        self.start = number(attributes, "start")
+        # The most that browsers allow.
+        self.columns, self.rows = min(max(number(attributes, "colspan"), 1), 1000), min(max(number(attributes, "rowspan"), 1), 65534)
         self.children: list[Node | str] = []
 
 
@@ -57,19 +70,17 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html", {})
         self.open = [self.root]
-        self.counts = Counter()
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where in ``open`` each tag stands
+
+    def innermost(self, tags: set[str]) -> int:
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
 
     def end(self, tags: set[str], stop: set[str]) -> None:
         """End the innermost open element among ``tags``, and all inside it, if no ``stop`` element is further in."""
-        if not any(self.counts[tag] for tag in tags):
-            return
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in tags:
-                self.counts.subtract(node.tag for node in self.open[i:])
-                del self.open[i:]
-                return
-            if self.open[i].tag in stop:
-                return
+        place = self.innermost(tags)
+        if place and place >= self.innermost(stop):
+            while len(self.open) > place:
+                self.places[self.open.pop().tag].pop()
 
     def end_head(self) -> None:
         if self.open[-1].tag == "head":
@@ -78,6 +89,8 @@ class TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in IN_HEAD:
             self.end_head()
+        if tag in NOT_IN_SVG:
+            self.end({"svg"}, HTML_IN_SVG)
         if tag in BLOCKS:
             self.end({"p"}, SCOPES)
         if tag in IMPLIED_ENDS:
@@ -85,11 +98,13 @@ class TreeBuilder(HTMLParser):
         node = Node(tag, dict(attrs))
         self.open[-1].children.append(node)
         if tag not in VOID:
+            self.places[tag].append(len(self.open))
             self.open.append(node)
-            self.counts[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if self.places["svg"]:  # Only there does a slash end an element.
+            self.end({tag}, set())
 
     def handle_endtag(self, tag: str) -> None:
         self.end({tag}, {"table"} if tag not in {"table", "body", "html"} else set())
@@ -103,25 +118,37 @@ class TreeBuilder(HTMLParser):
 class Flow:
     """Lines of text as they grow; spaces and empty lines between them count once."""
 
-    def __init__(self, indent: str = "") -> None:
+    def __init__(self) -> None:
         self.lines: list[str] = []
-        self.line, self.gap, self.indent, self.marker = "", False, indent, ""
+        self.line: list[str] = []
+        self.gap, self.depth, self.marker, self.has_blocks = False, 0, "", False
 
     def add(self, text: str) -> None:
         text = SPACE.sub(" ", text)
-        if self.line.endswith(" ") or not self.line:
+        if not self.line or self.line[-1].endswith(" "):
             text = text.removeprefix(" ")
-        self.line += text
+        if text:
+            self.line.append(text)
+
+    def add_lines(self, text: str) -> None:
+        """Add preformatted text."""
+        first, *more = text.expandtabs().split("\n")
+        self.line.append(first)
+        for line in more:
+            self.keep("".join(self.line).rstrip())
+            self.line = [line]
 
     def new_line(self, empty: bool = False) -> None:
-        if self.line.strip():
-            self.keep(self.line.rstrip())
-        self.line, self.gap = "", self.gap or empty
+        line = "".join(self.line).rstrip()
+        if line:
+            self.keep(line)
+        self.line, self.gap = [], self.gap or empty
 
     def keep(self, line: str) -> None:
         if self.gap and self.lines:
             self.lines.append("")
-        self.lines.append((self.indent[: -len(self.marker)] + self.marker if self.marker else self.indent) + line)
+        indent = " " * 4 * min(self.depth, DEEPEST_LIST)
+        self.lines.append((indent[: -len(self.marker)] + self.marker if self.marker else indent) + line)
         self.gap, self.marker = False, ""
 
     def text(self) -> str:
@@ -129,61 +156,119 @@ class Flow:
         return "\n".join(self.lines)
 
 
-def align(rows: list[list[str]]) -> list[str]:
-    """Table rows as lines, each column as wide as its widest cell."""
-    widths = [max(len(row[i]) for row in rows if i < len(row)) for i in range(max(map(len, rows), default=0))]
-    return ["  ".join(cell.ljust(width) for cell, width in zip(row, widths, strict=False)).rstrip() for row in rows]
+class Table:
+    """Cells by row, each with its first column, the column behind it, and its lines."""
+
+    def __init__(self) -> None:
+        self.rows: list[list[tuple[int, int, list[str]]]] = [[]]
+        self.taken: dict[int, tuple[int, int]] = {}  # by first column: the last row and the end of a cell that spans rows
+
+    def add(self, cell: Node, content: Flow) -> None:
+        lines = content.text().split("\n")
+        joined = SPACE.sub(" ", " ".join(lines)).strip()
+        if len(lines) == 1 or not content.has_blocks and len(joined) <= WIDE_CELL:
+            lines = [joined]
+        row, column = len(self.rows) - 1, self.rows[-1][-1][1] if self.rows[-1] else 0
+        while column in self.taken and self.taken[column][0] >= row:
+            column = self.taken[column][1]
+        self.rows[-1].append((column, column + cell.columns, lines))
+        if cell.rows > 1:
+            self.taken[column] = row + cell.rows - 1, column + cell.columns
+
+    def columns(self, rows: list[list[tuple[int, int, list[str]]]]) -> dict[int, int]:
+        """Where the text of each column starts, so that none reaches into the next."""
+        ending: defaultdict[int, list[tuple[int, int]]] = defaultdict(list)
+        for row in rows:
+            for start, end, (text,) in row:
+                ending.setdefault(start, [])
+                ending[end].append((start, min(len(text), WIDE_CELL) + 2 if text else 0))
+        at, place = {}, 0
+        for column in sorted(ending):
+            place = max([place, *(at[start] + width for start, width in ending[column])])
+            at[column] = place
+        padded = sum(at[row[-1][0]] for row in rows)
+        return at if padded <= PADDING * sum(len(text) + 2 for row in rows for _, _, (text,) in row) else {}
+
+    def write(self, flow: Flow) -> None:
+        """Rows of single lines are aligned; in others, which lay out a page, each cell's lines follow the last one's."""
+        filled = [row for row in self.rows if any(any(lines) for _, _, lines in row)]
+        plain = [all(len(lines) == 1 for _, _, lines in row) for row in filled]
+        at = self.columns([row for row, one in zip(filled, plain, strict=True) if one])
+        for row, one in zip(filled, plain, strict=True):
+            if one:
+                line, length = [], 0
+                for start, _, (text,) in row:
+                    if text:
+                        pad = max(at.get(start, 0) - length, 2 if length else 0)
+                        line += " " * pad, text
+                        length += pad + len(text)
+                flow.keep("".join(line))
+                continue
+            for _, _, lines in row:
+                flow.gap = True
+                for line in lines:
+                    if line:
+                        flow.keep(line)
+                    else:
+                        flow.gap = True
+            flow.gap = True
 
 
 def render(root: Node) -> str:
     """The visible text below ``root``."""
-    flows, lists, tables = [Flow()], [], []
+    flows, lists, tables, preformatted = [Flow()], [], [], 0
     path: list[tuple[Node, Iterator[Node | str]]] = [(root, iter(root.children))]
     while path:
         node, rest = path[-1]
         child = next(rest, None)
-        flow = flows[-1]
+        flow, table = flows[-1], tables[-1] if tables else None
         if child is None:
             path.pop()
-            if node.tag in {"td", "th"} and tables:
-                tables[-1][-1].append(SPACE.sub(" ", flows.pop().text()).strip())
+            if node.tag in {"td", "th"} and table:
+                table.add(node, flows.pop())
             elif node.tag == "table":
-                for line in align([row for row in tables.pop() if any(row)]):
-                    flow.keep(line)
+                tables.pop()
+                if table:
+                    flow.new_line()
+                    table.write(flow)
             elif node.tag in {"ul", "ol"}:
                 lists.pop()
             elif node.tag == "li":
                 flow.new_line()
-                flow.indent, flow.marker = flow.indent[:-4], ""
+                flow.depth, flow.marker = flow.depth - 1, ""
+            elif node.tag == "pre":
+                preformatted -= 1
             if node.tag in BLOCKS:
                 flows[-1].new_line(node.tag in SPACED and not (node.tag in {"ul", "ol"} and lists))
         elif isinstance(child, str):
-            if any(n.tag == "pre" for n, _ in path):
-                first, *more = child.expandtabs().split("\n")
-                flow.line += first
-                for line in more:
-                    flow.keep(flow.line.rstrip())
-                    flow.line = line
+            if preformatted:
+                flow.add_lines(child)
             else:
                 flow.add(child)
         elif child.tag == "br":
             flow.new_line()
         elif not child.hidden:
             if child.tag in BLOCKS:
+                flow.has_blocks = True
                 flow.new_line(child.tag in SPACED and not (child.tag in {"ul", "ol"} and lists))
             if child.tag in {"ul", "ol"}:
                 lists.append([child.tag, child.start])
             elif child.tag == "li":
                 kind = lists[-1] if lists else ["ul", 1]
-                flow.indent += "    "
-                flow.marker = "  - " if kind[0] == "ul" else f"{kind[1]}. ".rjust(4)[-max(4, len(flow.indent)) :]
+                flow.depth += 1
+                flow.marker = "  - " if kind[0] == "ul" else f"{kind[1]}. ".rjust(4)[-4 * min(flow.depth, DEEPEST_LIST) :]
                 kind[1] += 1
             elif child.tag == "table":
-                tables.append([[]])
-            elif child.tag == "tr" and tables:
-                tables[-1].append([])
-            elif child.tag in {"td", "th"} and tables:
-                flows.append(Flow())
+                tables.append(Table() if len(tables) < DEEPEST_TABLE else None)
+            elif child.tag == "pre":
+                preformatted += 1
+            elif child.tag == "tr" and table:
+                table.rows.append([])
+            elif child.tag in {"td", "th"}:
+                if table:
+                    flows.append(Flow())
+                else:
+                    flow.add(" ")
             path.append((child, iter(child.children)))
     return flows[0].text()
 

@@ -1,6 +1,7 @@
 """Visible text of made-up pages, and archives that are written and read back."""
 
 import gzip
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ PAGES = {
     "<html><head><title>t</title><p>Text": "Text", "<head>\n<meta name=a><title>t</title>\n<script>b</script>\nText <b>c</b>": "Text c",
     "<ul><li>a<li>b<ol start=3><li>c<li>d</ol><li>e</ul>f": "  - a\n  - b\n     3. c\n     4. d\n  - e\n\nf",
     "<table><tr><th>Name<th>N<tr><td>long name<td>1<tr><td>x<td>22</table>": "Name       N\nlong name  1\nx          22",
+    "<table><tr><td>Menu<td><h1>Title</h1><p>One paragraph.<ul><li>a<li>b</ul><p>Two.</table>end": "Menu\n\nTitle\n\nOne paragraph.\n\n  - a\n  - b\n\nTwo.\n\nend",
+    "<table><tr><td colspan=2>Both<td>c<tr><td>1<td>2<td>3<tr><td rowspan=2>x<td>y<td>z<tr><td>v<br>w</table>": "Both    c\n1  2    3\nx  y    z\n   v w",
+    "<body><svg width=1/><p>text<svg><path d=a /><text>b</text></svg>c": "textc",
     "a<br>b &amp; c&nbsp;d<pre>  x\n    y</pre>": "a\nb & c\xa0d\n\n  x\n    y",
     "": "", "no tags": "no tags", "<p>unclosed <b>bold": "unclosed bold", "</div></p>x": "x",
 }
@@ -24,6 +28,20 @@ def test_layout(html, text):
     assert visible_text(html) == text
 
 
+def test_a_long_cell_does_not_widen_its_column():
+    rows = "".join(f"<tr><td>{'long ' * 2000 if i == 5 else i}<td>b" for i in range(3000))
+    assert len(visible_text(f"<table>{rows}</table>")) < 250_000
+    many = "<table><tr>" + "<td>x" * 1000 + "<tr><td colspan=1000>a<td>b" * 10_000
+    assert len(visible_text(many)) < len(many)
+
+
+@pytest.mark.parametrize("piece", ["<font>x ", "<p><font>x", "<ul><li>x", "<table><tr><td>x", "<b></i>x", "<button><div>"])
+def test_time_grows_with_the_length_of_a_page_of_unclosed_tags(piece):
+    start = time.process_time()
+    text = visible_text(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 20 and text.count("x") == piece.count("x") * (1_000_000 // len(piece))
+
+
 def test_deep_nesting_and_nulls(spark):
     deep = "<div><b>" * 20_000 + "x"
     pages = spark.createDataFrame([(1, None, 5), (2, deep, 5)], "page_id long, html string, text int")
