@@ -37,6 +37,7 @@ from ledgerspark.sources.schemas import JOURNAL_COLUMNS
 from ledgerspark.sources.tables import read_ledger, read_table, write_csv
 from ledgerspark.streaming.journal_stream import (read_journal_stream, read_totals,
                                                   run_ledger_stream)
+from ledgerspark.streaming.mart_stream import read_changes, stream_into_mart
 
 UTC = dt.timezone.utc
 # Default point in time for the late-posting jobs.
@@ -261,6 +262,15 @@ def journal_stream_ledger(spark: SparkSession, root: str) -> DataFrame:
     return read_totals(spark, out)
 
 
+def mart_stream_load(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the journal's files into a new mart; returns what each delivery brought to each month."""
+    mart = work_path(spark, "mart")
+    lines = read_journal_stream(spark, f"{root.rstrip('/')}/journal.parquet*")
+    stream_into_mart(spark, lines, read_ledger(spark, root), mart,
+                     work_path(spark, "stream-ckpt")).awaitTermination()
+    return read_changes(spark, mart)
+
+
 # ---------------------------------------------------------------- planning
 
 

@@ -4,7 +4,7 @@
 publishes them together; ``incremental_refresh`` rebuilds only the fact months
 touched by journal lines loaded after a point in time; ``refresh_master_data``
 brings changed master data into the mart and allocates only the lines anew that
-a change affects.  All write a new run folder and publish it last (see
+a change affects; ``append_lines`` adds one batch of a stream.  All write a new run folder and publish it last (see
 ``mart_store``), so the previous mart stays readable whatever happens, and a
 rerun on the same input gives the same tables.  If another load is published
 meanwhile, they start again from that one, with the tables as they are then.
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from ledgerspark.operators import dimensions as D
 from ledgerspark.operators.allocation import OVERHEAD_PRODUCT, distinct_rules
 from ledgerspark.operators.deliveries import STATE_SCHEMA, delivery_states
-from ledgerspark.operators.ingest import annotate, clean_lines
+from ledgerspark.operators.ingest import annotate, clean_lines, quarantined_lines
 from ledgerspark.operators.mart import (FACT_COLUMNS, Dimensions, dimensions, fact_rows,
                                         fact_table, pl_cells)
 from ledgerspark.operators.quality import ChecksFailed, uniqueness_check
@@ -34,6 +35,8 @@ from ledgerspark.sources.tables import Ledger, check_files
 MASTER_KEYS = {"accounts": "account_id", "cost_centers": "costcenter_id",
                "products": "product_id", "allocation_rules": "account_id"}
 QUARANTINE = "_quarantine"
+CHANGES = "_changes"
+MONTH_PARTS = 8
 ATTEMPTS = 5
 
 
@@ -58,12 +61,17 @@ def _master_tables(ledger: Ledger) -> dict[str, DataFrame]:
 
 
 def _write_dimensions(spark: SparkSession, ledger: Ledger, dims: Dimensions, run_dir: str) -> None:
-    for name, df in (_dimension_tables(spark, dims) | _master_tables(ledger)).items():
-        df.coalesce(1).write.mode("errorifexists").parquet(f"{run_dir}/{name}")
+    def write(table: tuple[str, DataFrame]) -> None:
+        table[1].coalesce(1).write.mode("errorifexists").parquet(f"{run_dir}/{table[0]}")
+
+    # Small jobs, most of whose time is spent waiting.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(write, (_dimension_tables(spark, dims) | _master_tables(ledger)).items()))
 
 
 def publish_load(spark: SparkSession, ledger: Ledger, mart_root: str, kind: str,
-                 build: Callable[[Ledger, str | None, str], DataFrame | None]) -> DataFrame | None:
+                 build: Callable[[Ledger, str | None, str], DataFrame | None],
+                 batch: tuple[str, int] | None = None) -> DataFrame | None:
     """Let ``build`` write a run on top of the newest one, and publish it.
 
     ``build`` takes the ledger, the run to build on (None for the first) and the new run's id.
@@ -78,7 +86,7 @@ def publish_load(spark: SparkSession, ledger: Ledger, mart_root: str, kind: str,
         if report is None:
             return None
         try:
-            S.publish(spark, mart_root, run_id, kind, after=number)
+            S.publish(spark, mart_root, run_id, kind, after=number, batch=batch)
             return report
         except S.PublishedMeanwhile:
             if attempt == ATTEMPTS:
@@ -92,11 +100,14 @@ def check_same_masters(spark: SparkSession, ledger: Ledger, dims: Dimensions, ru
     Surrogate keys are ranks: one new account moves the keys of those behind it, so slices
     that are kept would point at the wrong accounts.
     """
-    changed = []
-    for name, df in (_dimension_tables(spark, dims) | _master_tables(ledger)).items():
+    def differs(table: tuple[str, DataFrame]) -> bool:
+        name, df = table
         stored = spark.read.parquet(f"{run_dir}/{name}").select(df.columns)
-        if df.exceptAll(stored).union(stored.exceptAll(df)).limit(1).count():
-            changed.append(name)
+        return df.exceptAll(stored).union(stored.exceptAll(df)).limit(1).count() > 0
+
+    tables = _dimension_tables(spark, dims) | _master_tables(ledger)
+    with ThreadPoolExecutor() as pool:
+        changed = [name for name, new in zip(tables, pool.map(differs, tables.items())) if new]
     if changed:
         raise MasterDataChanged(f"changed since the last load: {', '.join(changed)}; "
                                 "refresh the master data first")
@@ -225,10 +236,10 @@ def incremental_refresh(spark: SparkSession, ledger: Ledger, mart_root: str,
         manifest = kept.unionByName(new_slices)
         manifest.coalesce(1).write.mode("errorifexists").parquet(f"{run_dir}/{S.SLICES}")
         after = S.read_slices(spark, mart_root, run_id)
-        counts = affected.join(old.select("year", "month", F.col("rows").alias("before")),
-                               ["year", "month"], "left")
-        counts = counts.join(after.select("year", "month", F.col("rows").alias("after")),
-                             ["year", "month"], "left")
+        counts = affected
+        for slices, name in ((old, "before"), (after, "after")):
+            rows = slices.groupBy("year", "month").agg(F.sum("rows").alias(name))
+            counts = counts.join(rows, ["year", "month"], "left")
         return counts.select("year", "month",
                              F.coalesce("before", F.lit(0)).cast("long").alias("rows_before"),
                              F.coalesce("after", F.lit(0)).cast("long").alias("rows_after"))
@@ -238,6 +249,63 @@ def incremental_refresh(spark: SparkSession, ledger: Ledger, mart_root: str,
         [], "year short, month short, rows_before long, rows_after long")
 
 
+def append_lines(spark: SparkSession, ledger: Ledger, lines: DataFrame, mart_root: str,
+                 batch: tuple[str, int], start: dt.date = D.CALENDAR_START,
+                 end: dt.date = D.CALENDAR_END) -> DataFrame | None:
+    """Add newly delivered journal lines to the published mart, or start one with them.
+
+    ``batch`` is the name of a stream and the number of its batch.  The number is published in
+    the same step as the lines, so a batch that comes again after a crash is in the mart once;
+    then None is returned.  The work depends on the new lines, not on the mart: each month gets
+    another slice, and only once a month has ``MONTH_PARTS`` of them are they written as one.
+
+    The run also holds the batch's quarantined lines with their reasons, and its changes: fact
+    rows, actual and budget of each delivered file, year and month, which are returned.
+    """
+    def build(ledger: Ledger, base: str | None, run_id: str) -> DataFrame | None:
+        if base is not None:
+            last = S.stream_entries(spark, mart_root, batch[0]).agg(F.max("batch")).first()[0]
+            if last is not None and last >= batch[1]:
+                return None
+        check_master_keys(spark, ledger)
+        dims = dimensions(ledger, start, end)
+        if base is not None:
+            check_same_masters(spark, ledger, dims, S.run_path(mart_root, base))
+        run_dir = S.run_path(mart_root, run_id)
+        _write_dimensions(spark, ledger, dims, run_dir)
+        quarantined_lines(lines).write.mode("errorifexists").parquet(f"{run_dir}/{QUARANTINE}")
+        clean = clean_lines(lines)
+        cells = pl_cells(ledger, dims, clean, extra_keys=("source_file",))
+        amount = {name: F.sum(F.when(F.col("scenario_id") == scenario, F.col("signed_amount")))
+                  .cast("decimal(38,6)").alias(name)
+                  for name, scenario in (("actual", "Ist"), ("budget", "Plan"))}
+        (cells.groupBy("source_file", "year", "month")
+         .agg(F.sum("rows").alias("fact_rows"), *amount.values())
+         .write.mode("errorifexists").parquet(f"{run_dir}/{CHANGES}"))
+        changes = spark.read.parquet(f"{run_dir}/{CHANGES}")
+
+        slices = None if base is None else S.read_slices(spark, mart_root, base)
+        max_key = 0 if slices is None else slices.agg(F.max("max_key")).first()[0] or 0
+        numbered = work_path(spark, "sequence")
+        fact = fact_table(fact_rows(ledger, dims, clean, int(max_key), path=numbered))
+        if slices is not None:
+            full = (slices.groupBy("year", "month").count().where(F.col("count") >= MONTH_PARTS)
+                    .join(changes, ["year", "month"], "left_semi"))
+            months = [r["year"] * 100 + r["month"] for r in full.collect()]
+            in_full = (F.col("year").cast("int") * 100 + F.col("month")).isin(months)
+            if months:
+                fact = fact.unionByName(S.read_fact(spark, mart_root, base).where(in_full))
+            slices = slices.where(~in_full)
+        written = _write_fact(fact, run_dir, run_id)
+        discard(spark, numbered)
+        if slices is not None:
+            written = slices.unionByName(written)
+        written.coalesce(1).write.mode("errorifexists").parquet(f"{run_dir}/{S.SLICES}")
+        return changes
+
+    return publish_load(spark, ledger, mart_root, "stream", build, batch)
+
+
 def master_changes(old: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
     """Ids of the master tables that were added, removed or changed (table_name, id, change).
 
