@@ -21,6 +21,7 @@ from ledgerspark.llm.shared_passages import find_words, mix, rolling, word_hashe
 
 TRAINING_ROWS = 300  # for each language
 TRAINING_CHARS = 20_000
+PARTS = 256
 FEATURE_BITS = 17
 GRAMS = (2, 3, 4)
 LEXICON_COUNT = 5
@@ -129,15 +130,20 @@ def fit(texts: list[bytes], language: list[str]) -> Model:
 
 
 def train_language_model(docs: DataFrame, rows: int = TRAINING_ROWS, chars: int = TRAINING_CHARS) -> Model | None:
-    """A model of the ``lang`` values of ``docs``, from ``rows`` distinct texts of each, of at most ``chars`` characters.
+    """A model of the ``lang`` values of ``docs``, from ``rows`` distinct texts of each.
 
+    Of a longer text, the first ``chars`` characters are learned from.
     Copies of a text count once, and a rare language gets as many rows as a common one if it
     has them.  The rows are picked by a hash of their text, so the same table gives the same
     model.  None where no text has a label.
     """
-    usable = docs.filter(F.col("lang").isNotNull() & has_letter() & (F.length("text") <= chars)).select("text", "lang", F.xxhash64("text").alias("hash"))
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    picked = usable.select("lang", "hash").distinct().withColumn("nth", nth).filter(F.col("nth") <= rows).drop("nth")
+    labelled = docs.filter(F.col("lang").isNotNull()).select(F.substring("text", 1, chars).alias("text"), "lang")
+    usable = labelled.filter(has_letter()).withColumn("hash", F.xxhash64("text"))
+    picked = usable.select("lang", "hash").distinct()
+    # First within parts of each language, so that no task ranks all texts of a common one.
+    for keys in (["lang", F.pmod("hash", F.lit(PARTS))], ["lang"]):
+        nth = F.row_number().over(Window.partitionBy(*keys).orderBy("hash"))
+        picked = picked.withColumn("nth", nth).filter(F.col("nth") <= rows).drop("nth")
     texts = usable.join(F.broadcast(picked), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text"))
     sample = sorted((x["hash"], x["lang"], x["text"]) for x in texts.collect())
     return fit([text.encode() for _, _, text in sample], [lang for _, lang, _ in sample]) if sample else None

@@ -66,3 +66,10 @@ def test_marginals_match_the_sum_over_all_paths():
     found, expected = model.marginals(x)
     np.testing.assert_allclose(found, chance / total)
     np.testing.assert_allclose(expected, moves / total)
+
+
+def test_a_language_with_only_long_texts_is_learned(spark):
+    # Made-up texts.
+    rows = [(f"{'the house and the garden ' * 50}{i}", "en") for i in range(5)] + [(f"das haus und der garten {i}", "de") for i in range(5)]
+    model = train_language_model(spark.createDataFrame(rows, "text string, lang string"), chars=200)
+    assert model.languages == ["de", "en"]
