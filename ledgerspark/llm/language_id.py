@@ -21,7 +21,7 @@ from ledgerspark.llm.shared_passages import find_words, mix, rolling, word_hashe
 
 TRAINING_ROWS = 300  # for each language
 TRAINING_CHARS = 20_000
-PARTS = 256
+PARTS = 32
 FEATURE_BITS = 17
 GRAMS = (2, 3, 4)
 LEXICON_COUNT = 5
