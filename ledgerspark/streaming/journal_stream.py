@@ -54,7 +54,8 @@ def stream_totals(lines: DataFrame, ledger: Ledger, dims: Dimensions) -> DataFra
 def _sink(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         target = f"{out_dir}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
-        batch.coalesce(1).write.mode("errorifexists").parquet(target)
+        # Each state partition is added up in its own task; only the small totals meet in one file.
+        batch.repartition(1).write.mode("errorifexists").parquet(target)
     return write
 
 
