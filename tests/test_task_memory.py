@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from ledgerspark.plans.load import ingest
+from ledgerspark.sources import schemas
 from ledgerspark.streaming.journal_stream import _sink
 
 
@@ -15,3 +17,8 @@ def test_stream_totals_are_added_up_in_many_tasks_and_written_as_one_file(spark,
     assert written.select("id").distinct().count() == 8
     assert written.select("task").distinct().count() == 4
     assert len(written.inputFiles()) == 1
+
+
+def test_a_journal_without_lines_still_gives_both_tables(spark, tmp_path):
+    out = ingest(spark, spark.createDataFrame([], schemas.JOURNAL), str(tmp_path / "ingest"))
+    assert out.count() == 0 and {"status", "reason"} <= set(out.columns)
