@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from ledgerspark.operators import ingest as lines_in
 from ledgerspark.plans.load import ingest
 from ledgerspark.sources import schemas
 from ledgerspark.streaming.journal_stream import _sink
+from tests.ledger_rows import line
 
 
 def test_stream_totals_are_added_up_in_many_tasks_and_written_as_one_file(spark, tmp_path):
@@ -22,3 +24,11 @@ def test_stream_totals_are_added_up_in_many_tasks_and_written_as_one_file(spark,
 def test_a_journal_without_lines_still_gives_both_tables(spark, tmp_path):
     out = ingest(spark, spark.createDataFrame([], schemas.JOURNAL), str(tmp_path / "ingest"))
     assert out.count() == 0 and {"status", "reason"} <= set(out.columns)
+
+
+def test_repeated_lines_are_counted_in_parts_that_grow_in_number_with_the_journal(spark, monkeypatch):
+    monkeypatch.setattr(lines_in, "LINES_AT_ONCE", 3)
+    lines = [line("2022-01-31", "6000", i, doc=None if i % 2 else "BLG-1") for i in range(40)]
+    found = lines_in.duplicate_deliveries(spark.createDataFrame(lines + lines[:5] + lines[:1], schemas.JOURNAL))
+    assert sorted((int(r.amount), r.copies) for r in found.collect()) == [(0, 3), (1, 2), (2, 2), (3, 2), (4, 2)]
+    assert found.rdd.getNumPartitions() == 16
