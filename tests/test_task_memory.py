@@ -1,4 +1,4 @@
-"""What one task holds must not grow with the journal (all rows are made up for the tests)."""
+"""What tasks hold and pass on as the journal grows (all rows are made up for the tests)."""
 
 from __future__ import annotations
 
@@ -6,10 +6,11 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import ingest as lines_in
+from ledgerspark.operators.mart import FACT_ORDER, dimensions, fact_rows
 from ledgerspark.plans.load import ingest
 from ledgerspark.sources import schemas
 from ledgerspark.streaming.journal_stream import _sink
-from tests.ledger_rows import line
+from tests.ledger_rows import ledger, line
 
 
 def test_stream_totals_are_added_up_in_many_tasks_and_written_as_one_file(spark, tmp_path):
@@ -32,3 +33,14 @@ def test_repeated_lines_are_counted_in_parts_that_grow_in_number_with_the_journa
     found = lines_in.duplicate_deliveries(spark.createDataFrame(lines + lines[:5] + lines[:1], schemas.JOURNAL))
     assert sorted((int(r.amount), r.copies) for r in found.collect()) == [(0, 3), (1, 2), (2, 2), (3, 2), (4, 2)]
     assert found.rdd.getNumPartitions() == 16
+
+
+def test_fact_rows_are_numbered_in_order_and_only_columns_of_the_fact_are_written(spark, tmp_path):
+    lines = [line(f"2022-0{1 + i % 3}-1{i % 7}", ("5000", "6000", "4000")[i % 3], i, doc=f"BLG-{i % 5}",
+                  scenario=("Ist", "Plan")[i % 2]) for i in range(60)]
+    made = ledger(spark, lines)
+    rows = fact_rows(made, dimensions(made), path=str(tmp_path / "numbered")).orderBy("journal_key").collect()
+    order = [tuple(r[c] for c in FACT_ORDER if c != "document_no") for r in rows]
+    assert [r.journal_key for r in rows] == list(range(1, 101))
+    assert [x[:5] for x in order] == sorted(x[:5] for x in order)
+    assert "document_no" not in spark.read.parquet(str(tmp_path / "numbered")).columns
