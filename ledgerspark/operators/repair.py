@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.expressions import MONEY
 from ledgerspark.operators.allocation import allocate
-from ledgerspark.operators.ingest import is_clean
+from ledgerspark.operators.ingest import distinct_lines, is_clean
 from ledgerspark.operators.mart import SCENARIO_KEYS, Dimensions, in_calendar
 from ledgerspark.sources.schemas import JOURNAL_COLUMNS
 
@@ -38,7 +38,7 @@ def repaired_journal(journal: DataFrame, accounts: DataFrame, cost_centers: Data
     lines = align(journal.select(*JOURNAL_COLUMNS), "account_id", accounts.select("account_id"))
     lines = align(lines, "costcenter_id", cost_centers.select("costcenter_id"))
     lines = align(lines, "scenario_id", scenarios)
-    return lines.groupBy(*JOURNAL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return distinct_lines(lines, journal.count())
 
 
 def reconciliation_cells(journal: DataFrame, dims: Dimensions) -> DataFrame:

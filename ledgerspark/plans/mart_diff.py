@@ -31,17 +31,20 @@ def run_diff(spark: SparkSession, before: tuple[str, str], after: tuple[str, str
     sides = {"before": before, "after": after}
     totals = {side: stage(_ids(spark, *run, S.read_totals(spark, *run)), "run-totals") for side, run in sides.items()}
     same = [t.select(*CELL, F.struct(*SAME).alias(side)) for side, t in totals.items()]
-    cells = stage(same[0].join(same[1], CELL, "full").where(~F.col("before").eqNullSafe(F.col("after"))).select(CELL), "changed-cells")
+    cells = stage(same[0].join(same[1], CELL, "full").where(~F.col("before").eqNullSafe(F.col("after"))).select(
+        *CELL, F.monotonically_increasing_id().alias("cell")), "changed-cells")
     months = [(r.year, r.month) for r in cells.select("year", "month").distinct().collect()]
     parts = []
     for (side, run), n in zip(sides.items(), (-1, 1), strict=True):
         in_months = (F.col("year").cast("int") * 100 + F.col("month")).isin([y * 100 + m for y, m in months])
         fact = _ids(spark, *run, S.read_fact(spark, *run).where(in_months))
-        parts.append(fact.join(cells, CELL, "left_semi").select(*CELL, "date_key", "amount", F.lit(n).alias("n")))
-    rows = S.union_all(parts).groupBy(*CELL, "date_key", "amount").agg(F.sum("n").alias("n"))
+        parts.append(fact.join(cells, CELL).select("cell", "date_key", "amount", F.lit(n).alias("n")))
+    # Rows move between tasks with their cell's number only, not with its ids.
+    rows = S.union_all(parts).groupBy("cell", "date_key", "amount").agg(F.sum("n").alias("n"))
     keys = ["year", "month", "account_id"]
-    changed = rows.where("n <> 0").groupBy(*keys).agg(
+    counts = rows.where("n <> 0").groupBy("cell").agg(
         F.sum(F.greatest("n", F.lit(0))).alias("rows_added"), F.sum(F.greatest(-F.col("n"), F.lit(0))).alias("rows_removed"))
+    changed = counts.join(cells, "cell").groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("rows_added", "rows_removed")])
     signed = F.col("raw_amount") * F.col("sign")
     for side, t in totals.items():
         sums = t.groupBy(*keys).agg(F.sum("rows").alias(f"rows_{side}"), *[

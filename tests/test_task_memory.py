@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators import ingest as lines_in
 from ledgerspark.operators.mart import FACT_ORDER, dimensions, fact_rows
+from ledgerspark.operators.repair import repaired_journal
 from ledgerspark.plans.load import ingest
 from ledgerspark.sources import schemas
 from ledgerspark.streaming.journal_stream import _sink
@@ -44,3 +45,12 @@ def test_fact_rows_are_numbered_in_order_and_only_columns_of_the_fact_are_writte
     assert [r.journal_key for r in rows] == list(range(1, 101))
     assert [x[:5] for x in order] == sorted(x[:5] for x in order)
     assert "document_no" not in spark.read.parquet(str(tmp_path / "numbered")).columns
+
+
+def test_repaired_lines_are_grouped_in_parts_that_grow_in_number_with_the_journal(spark, monkeypatch):
+    monkeypatch.setattr(lines_in, "LINES_AT_ONCE", 3)
+    lines = [line("2022-01-31", ("6000", " 6000")[i % 2], i // 2) for i in range(40)]
+    made = ledger(spark, lines)
+    repaired = repaired_journal(made.journal, made.accounts, made.cost_centers)
+    assert sorted((r.account_id, int(r.amount), r.copies) for r in repaired.collect()) == [("6000", i, 2) for i in range(20)]
+    assert repaired.rdd.getNumPartitions() == 14
