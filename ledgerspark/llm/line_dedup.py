@@ -7,6 +7,9 @@ last document in this batch and becomes a run of its own; of the rest only the n
 documents is added.  So no key is in two runs, and once a level has several runs, they are
 merged into one of the next level.
 
+Only texts that lose lines are then moved to their list of dropped ones.  Bitmaps tell which
+they are; a few others may be taken along, which changes nothing.
+
 Everything is done with Spark's own functions.
 """
 
@@ -29,6 +32,9 @@ BATCHES = 4
 RUNS_IN_A_LEVEL = 3
 # A line is common if it makes up more than one row in so many; there can't be more such lines.
 COMMON_LINES = 1000
+# Bits for each text that loses lines, and in all (16 MB).  With more such texts, more of the others are moved too.
+BITS_OF_A_TEXT = 16
+MOST_BITS = 1 << 27
 
 
 class Runs:
@@ -111,6 +117,22 @@ def common_lines(lines: DataFrame, batches: int, least_documents: int) -> DataFr
     return common
 
 
+def with_dropped_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text, text_id) with their row of ``dropped`` (_doc, _text, dropped), or null."""
+    bits = min(MOST_BITS, max(1, BITS_OF_A_TEXT * dropped.count()))
+    marks = dropped.select(F.pmod(F.xxhash64("_doc", "_text"), F.lit(bits)).alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+    marks = marks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("marks"))
+    place = F.pmod(F.xxhash64("doc_id", "text_id"), F.lit(bits))
+    bit = F.bitmap_bit_position(place).cast("int")
+    byte = F.conv(F.hex(F.substring("marks", F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    docs = docs.join(F.broadcast(marks), F.bitmap_bucket_number(place) == F.col("bucket"), "left")
+    docs = docs.withColumn("marked", F.coalesce(F.getbit(byte, bit % 8), F.lit(0)) == 1)
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_id") == F.col("_text"))
+    # Lists of line numbers can take over 100 times as much memory as their file, by whose size Spark would choose to broadcast them.
+    moved = docs.filter("marked").join(dropped.hint("merge"), same, "left").select("doc_id", "text", "dropped")
+    return moved.unionByName(docs.filter("not marked").select("doc_id", "text", F.lit(None).cast("array<int>").alias("dropped")))
+
+
 def drop_repeated_lines(docs: DataFrame, least_length: int = LEAST_LENGTH, least_documents: int = LEAST_DOCUMENTS, batches: int = BATCHES) -> DataFrame:
     r"""Documents without the lines that at least ``least_documents`` documents have, save for the last of these.
 
@@ -137,8 +159,7 @@ def drop_repeated_lines(docs: DataFrame, least_length: int = LEAST_LENGTH, least
     dropped = found.filter(~F.col("doc_id").eqNullSafe(F.col("last"))).groupBy("doc_id", "text_id").agg(F.collect_set("line").alias("dropped"))
     dropped = stage(dropped.withColumnsRenamed({"doc_id": "_doc", "text_id": "_text"}), "dropped-lines")
     discard(spark, path)
-    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_id") == F.col("_text"))
-    cut = docs.join(dropped, same, "left").select("doc_id", "text", "dropped", text_lines().alias("lines"))
+    cut = with_dropped_lines(docs, dropped).withColumn("lines", text_lines())
     stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     return cut.select(
         "doc_id",

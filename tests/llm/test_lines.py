@@ -40,6 +40,27 @@ def test_repeated_rows_and_rows_without_an_id(spark):
     assert drop_repeated_lines(table.filter("doc_id > 5")).collect() == []
 
 
+def test_only_texts_that_lose_lines_are_moved(spark):
+    # Made-up documents, those with the largest ids first; the last 40 share a notice.
+    docs = [(i, NOTICE if i < 40 else f"a line that only document {i} has, and no other one") for i in reversed(range(400))]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert {r.doc_id: (r.n_lines, r.n_dropped, r.kept) for r in rows} == brute_force(docs)
+    # Rows that are moved to be merged come in ascending order.
+    last = [r.doc_id for r in rows][-300:]
+    assert last == sorted(last, reverse=True)
+
+
+def test_lists_of_dropped_lines_are_not_broadcast(spark):
+    docs = spark.createDataFrame([(i, f"{NOTICE}\n" * 50) for i in range(20)], "doc_id long, text string")
+    plan = drop_repeated_lines(docs)._jdf.queryExecution().executedPlan().toString()
+    assert [x for x in plan.splitlines() if "SortMergeJoin" in x and "_doc" in x]
+
+
 def test_runs_hold_each_key_once_and_are_merged(spark):
     runs = Runs(spark)
     for i in range(4):
